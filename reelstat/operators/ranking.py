@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstat.session import checkpoint_root
+
 _RANKED = "_ranked_score"
 
 
@@ -100,6 +102,7 @@ def dense_rank_desc(
     partition. The offset table has one row per (partition, group) and is
     broadcast when `groups_bound` states how many groups there can be.
     """
+    checkpoint_root(scored.sparkSession)
     pairs = scored.select(group, score).distinct()
     ordered = (
         pairs.orderBy(F.col(group).asc_nulls_first(), F.col(score).desc_nulls_last())

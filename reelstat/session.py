@@ -8,6 +8,8 @@ partitions and splits skewed join partitions.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF: dict[str, str] = {
@@ -42,18 +44,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in `spark.checkpoint.dir`.
 
     Jobs that cut lineage or keep intermediate tables write below it, never to
-    a machine-local temporary folder.
+    a machine-local temporary folder. A local-mode session without the setting
+    (a single machine, as in tests) gets a fresh folder of its own; on a
+    cluster the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        _set_context_dir(spark, configured)
         return configured
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
+    if spark.sparkContext.master.startswith("local"):
+        local_dir = tempfile.mkdtemp(prefix="reelstat-checkpoint-")
+        spark.sparkContext.setCheckpointDir(local_dir)
+        return local_dir
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
     )
 
 
+def _set_context_dir(spark: SparkSession, folder: str) -> None:
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
