@@ -37,8 +37,9 @@ def movie_genres(
 
 
 def distinct_movies(movies: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per movie id. Rows sharing an id are copies, so any one will do."""
-    return movies.select(*columns).dropDuplicates(["id"])
+    """One row per movie id: rows sharing an id are copies, so a plain distinct
+    over the wanted columns (a key-only hash aggregate) collapses them."""
+    return movies.select(*columns).distinct()
 
 
 def genre_membership(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
@@ -53,45 +54,26 @@ def genre_list(genres: Sequence[str] = GENRES) -> Column:
     )
 
 
-def genre_mask(genres: Sequence[str] = GENRES) -> Column:
-    """Bit set of the genres whose flag is exactly 1 (bit i = flag column i)."""
-    bits = [
-        F.when(F.col(g) == 1, F.lit(1 << i)).otherwise(F.lit(0)) for i, g in enumerate(genres)
-    ]
-    mask = bits[0]
-    for bit in bits[1:]:
-        mask = mask + bit
-    return mask.cast("long")
-
-
 def genre_pair_counts(movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
     """Number of distinct movies holding each unordered pair of genres.
 
-    Movies are first reduced to their genre bit sets and counted per set, so
-    the catalogue collapses to at most one row per distinct combination before
-    any pair is formed; each set then expands to at most C(19, 2) pairs.
+    Movies are first reduced to their genre lists (flag order) and counted per
+    distinct list, so the catalogue collapses to one row per genre combination
+    before any pair is formed; each list then expands to its at most C(19, 2)
+    ordered pairs, genre_a before genre_b in flag order.
     """
-    per_mask = (
+    per_list = (
         distinct_movies(movies, ["id", *genres])
-        .select(genre_mask(genres).alias("mask"))
-        .groupBy("mask")
+        .select(genre_list(genres).alias("genres"))
+        .groupBy("genres")
         .agg(F.count(F.lit(1)).alias("movies"))
     )
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("genre_a"),
-                F.lit(b).alias("genre_b"),
-                F.lit((1 << i) | (1 << j)).cast("long").alias("bits"),
-            )
-            for i, a in enumerate(genres)
-            for j, b in enumerate(genres)
-            if i < j
-        ]
+    firsts = per_list.select(
+        "genres", "movies", F.posexplode("genres").alias("pos_a", "genre_a")
     )
-    return (
-        per_mask.select("mask", "movies", F.inline(pairs))
-        .where((F.col("mask").bitwiseAND(F.col("bits"))) == F.col("bits"))
-        .groupBy("genre_a", "genre_b")
-        .agg(F.sum("movies").cast("long").alias("movie_count"))
+    pairs = firsts.select(
+        "movies", "pos_a", "genre_a", F.posexplode("genres").alias("pos_b", "genre_b")
+    ).where(F.col("pos_b") > F.col("pos_a"))
+    return pairs.groupBy("genre_a", "genre_b").agg(
+        F.sum("movies").cast("long").alias("movie_count")
     )

@@ -3,12 +3,12 @@
 Ranks are dense and descending: equal scores share a rank and the next lower
 score gets the next integer. NULL scores sort last.
 
-Neither operator sorts whole groups in one task. Top-k works on the distinct
-`(group, score)` pairs, and Spark pushes a partial `WindowGroupLimit` below the
-shuffle, so at most k scores per group and map task cross the network; the
-resulting cut-off table is joined back. The full dense rank sorts the distinct
-pairs with a range partitioning over all tasks and turns positions into ranks
-with per-partition offsets, so no group has to fit in one task.
+Neither operator sorts whole groups in one task. For top-k, Spark pushes a
+partial `WindowGroupLimit` below the shuffle, so at most the top k scores (and
+their ties) per group and map task cross the network. The full dense rank
+sorts the distinct `(group, score)` pairs with a range partitioning over all
+tasks and turns positions into ranks with per-partition offsets, so no group
+has to fit in one task.
 """
 
 from __future__ import annotations
@@ -55,35 +55,27 @@ def top_k_dense(
     score: str,
     k: int,
     rank_col: str = "rank",
-    bounded_groups: bool = False,
 ) -> DataFrame:
     """Rows of `scored` whose score is among the k highest distinct scores of its group.
 
     Ties are all kept, so a group may return more than k rows. `rank_col` holds
-    the dense rank. Set `bounded_groups` when the number of groups is known to
-    be small (such as the nineteen genres): the cut-off table then holds at
-    most groups x k rows and is broadcast instead of shuffled.
+    the dense rank. The rank filter against a literal lets Spark plan a
+    partial `WindowGroupLimit` in every map task before the shuffle, so only
+    each task's top-k rows per group cross the network, and the final window
+    sorts those few rows; no group is ever sorted whole.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    pairs = scored.select(*groups, score).distinct()
     order = F.col(score).desc_nulls_last()
     window = Window.partitionBy(*groups).orderBy(order) if groups else Window.orderBy(order)
-    if groups:
-        cut = pairs.withColumn(rank_col, F.dense_rank().over(window)).where(
-            F.col(rank_col) <= F.lit(k)
-        )
-    else:
-        # A global top-k: a bounded TakeOrderedAndProject, then rank the k rows.
-        cut = pairs.orderBy(order).limit(k).withColumn(rank_col, F.dense_rank().over(window))
-    return _join_ranks(scored, cut, groups, score, rank_col, bounded_groups or not groups)
-
-
-def top_per_group(
-    scored: DataFrame, groups: Sequence[str], score: str, bounded_groups: bool = False
-) -> DataFrame:
+    return scored.withColumn(rank_col, F.dense_rank().over(window)).where(
+        F.col(rank_col) <= F.lit(k)
+    )
+
+
+def top_per_group(scored: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
     """Every row tied at its group's highest score (top-1 with ties)."""
-    return top_k_dense(scored, groups, score, 1, "_rank", bounded_groups).drop("_rank")
+    return top_k_dense(scored, groups, score, 1, "_rank").drop("_rank")
 
 
 def dense_rank_desc(

@@ -238,10 +238,15 @@ FROM ratings r JOIN profiles p ON r.user_id = p.id GROUP BY 1, 2
 def occupation_genre_affinity(
     ratings: DataFrame, users: DataFrame, movies: DataFrame
 ) -> DataFrame:
-    """Ratings count and mean for every (occupation, genre) pair."""
-    per_user_item = rating_totals(ratings, ["user_id", "item_id"]).where(F.col("n") > 0)
-    with_occupation = salted_join(per_user_item, _profiles(users, "occupation"), "user_id")
-    per_occupation_item = merge_totals(with_occupation, ["occupation", "item_id"])
+    """Ratings count and mean for every (occupation, genre) pair.
+
+    Ratings meet the user profiles in a join salted on user_id, then collapse
+    to (occupation, movie) sums before meeting the genre membership, so the
+    second join sees at most one row per occupation and movie.
+    """
+    rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating")
+    with_occupation = salted_join(rated, _profiles(users, "occupation"), "user_id")
+    per_occupation_item = rating_totals(with_occupation, ["occupation", "item_id"])
     joined = per_occupation_item.join(_members_by_item(movies), "item_id")
     return _with_mean(merge_totals(joined, ["occupation", "genre"])).select(
         "occupation", "genre", "rating_count", "avg_rating"
@@ -257,11 +262,16 @@ WHERE r.rating IS NOT NULL GROUP BY 1, 2
 
 
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per user and genre: ratings given to the genre's movies and their mean."""
-    per_user_item = rating_totals(ratings, ["user_id", "item_id"]).where(F.col("n") > 0)
-    joined = salted_join(per_user_item, _members_by_item(movies), "item_id")
-    return _with_mean(merge_totals(joined, ["user_id", "genre"])).select(
-        "user_id", "genre", "rating_count", "avg_rating"
+    """Per user and genre: ratings given to the genre's movies and their mean.
+
+    Rating rows meet the genre membership in a join salted on item_id (a
+    popular movie may hold a large share of all ratings), then aggregate
+    per (user, genre) with a map-side combine.
+    """
+    rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating")
+    joined = salted_join(rated, _members_by_item(movies), "item_id")
+    return joined.groupBy("user_id", "genre").agg(
+        F.count("rating").alias("rating_count"), F.avg("rating").alias("avg_rating")
     )
 
 

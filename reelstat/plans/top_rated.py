@@ -22,20 +22,12 @@ from reelstat.functions.columns import in_valid_time_range, round_half_up, utc_y
 from reelstat.operators.genres import movie_genres
 from reelstat.operators.ranking import dense_rank_desc, top_k_dense, top_per_group
 from reelstat.operators.skew import salted_join
-from reelstat.operators.stats import (
-    item_scores,
-    mean_of,
-    merge_totals,
-    rating_totals,
-    with_min_support,
-)
+from reelstat.operators.stats import item_scores, with_min_support
 from reelstat.sources.schemas import GENRES
 from reelstat.sources.tables import Tables
 
 DEFAULT_MIN_REVIEWS = 50
 DEFAULT_PRECISION = 4
-# Calendar years 2000..2099 bound the (year, genre) groups to 100 x 19.
-_YEAR_GENRE_GROUPS = 100 * len(GENRES)
 
 _GENRE_COLUMNS = ", ".join(GENRES)
 
@@ -63,7 +55,7 @@ def top_rated_by_genre(
     Ties are kept. Columns: title, genre, avg_rating (rounded half up).
     """
     scored = scored_genre_rows(ratings, movies, min_reviews)
-    top = top_per_group(scored, ["genre"], "score", bounded_groups=True)
+    top = top_per_group(scored, ["genre"], "score")
     return top.select(
         "title", "genre", round_half_up("score", precision).alias("avg_rating")
     )
@@ -126,7 +118,7 @@ def top_k_rated_by_genre(
 ) -> DataFrame:
     """Movies of each genre down to the k-th highest distinct mean, ties kept."""
     scored = scored_genre_rows(ratings, movies, min_reviews)
-    top = top_k_dense(scored, ["genre"], "score", k, "rank", bounded_groups=True)
+    top = top_k_dense(scored, ["genre"], "score", k, "rank")
     return top.select(
         "id",
         "title",
@@ -192,7 +184,7 @@ def most_rated_by_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
     members = movie_genres(movies, ids=("id", "title"))
     matched = counts.join(members, counts["item_id"] == members["id"], "inner")
-    top = top_per_group(matched, ["genre"], "n", bounded_groups=True)
+    top = top_per_group(matched, ["genre"], "n")
     return top.select("id", "title", "genre", F.col("n").alias("rating_count"))
 
 
@@ -217,15 +209,13 @@ def top_rated_by_genre_per_gender(
 ) -> DataFrame:
     """The flagship computed separately for each user gender value.
 
-    Ratings are first summed per (user, movie), then joined to the distinct
-    user rows with a salted join, since one user may hold many ratings.
+    Ratings meet the distinct user rows in a join salted on user_id, since
+    one user may hold many ratings, and are then aggregated per (gender, movie).
     """
-    per_user_item = rating_totals(ratings, ["user_id", "item_id"])
     profiles = users.distinct().select(F.col("id").alias("user_id"), "gender")
-    joined = salted_join(per_user_item, profiles, "user_id")
-    stats = with_min_support(
-        mean_of(merge_totals(joined, ["gender", "item_id"])), min_reviews
-    )
+    rated = ratings.select("user_id", "item_id", "rating")
+    joined = salted_join(rated, profiles, "user_id")
+    stats = with_min_support(item_scores(joined, ["gender", "item_id"]), min_reviews)
     members = movie_genres(movies, ids=("id", "title"))
     scored = stats.join(members, stats["item_id"] == members["id"], "inner")
     top = top_per_group(scored, ["gender", "genre"], "score")
@@ -265,7 +255,7 @@ def top_rated_by_genre_per_year(
     stats = with_min_support(item_scores(dated, ["year", "item_id"]), min_reviews)
     members = movie_genres(movies, ids=("id", "title"))
     scored = stats.join(members, stats["item_id"] == members["id"], "inner")
-    top = top_per_group(scored, ["year", "genre"], "score", bounded_groups=True)
+    top = top_per_group(scored, ["year", "genre"], "score")
     return top.select(
         "year",
         "title",

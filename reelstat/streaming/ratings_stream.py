@@ -122,7 +122,7 @@ def winners_from_totals(
     stats = with_min_support(totals.withColumn("score", F.col("total") / F.col("n")), min_reviews)
     members = movie_genres(movies, ids=("id", "title"))
     scored = stats.join(members, stats["item_id"] == members["id"], "inner")
-    top = top_per_group(scored, ["genre"], "score", bounded_groups=True)
+    top = top_per_group(scored, ["genre"], "score")
     return top.select("title", "genre", round_half_up("score", precision).alias("avg_rating"))
 
 
