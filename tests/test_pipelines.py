@@ -114,9 +114,19 @@ def test_flagship_plan_shape(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.001")
     plan = top_rated_by_genre(t.ratings, t.movies)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+    assert plan.count("FileScan parquet") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<item_id:string,rating:int>" in (
         top_rated_by_genre(t.ratings, t.movies)._jdf.queryExecution().explainString(
             spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
         )
     )
+
+
+def test_flagship_ignores_input_partitioning(spark, data_root):
+    t = Tables(spark, f"{data_root}/odd")
+    base = [tuple(r) for r in top_rated_by_genre(t.ratings, t.movies).collect()]
+    shuffled = top_rated_by_genre(
+        t.ratings.repartition(13, "user_id"), t.movies.repartition(5).sortWithinPartitions("title")
+    )
+    assert_same_bag([tuple(r) for r in shuffled.collect()], base)
