@@ -16,7 +16,7 @@ the join is salted on the hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import (
@@ -24,6 +24,7 @@ from reelstat.functions.columns import (
     epoch_to_timestamp,
     in_valid_time_range,
     utc_month,
+    utc_year,
 )
 from reelstat.operators.genres import genre_membership
 from reelstat.operators.skew import salted_join
@@ -174,6 +175,45 @@ WHERE r.rating IS NOT NULL AND {_VALID_TIME_SQL} GROUP BY 1, 2
 """
 
 
+def genre_rating_trend_by_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per genre and UTC year: ratings count, mean, and the change from the year before.
+
+    previous_avg_rating is the genre's mean in the calendar year just before
+    (NULL when that year has no rating), change = avg_rating - previous_avg_rating.
+    Years are bounded (2000..2099), so the per-genre window holds at most 100 rows.
+    """
+    dated = ratings.where(in_valid_time_range("timestamp")).withColumn(
+        "year", utc_year("timestamp")
+    )
+    per_item = rating_totals(dated, ["item_id", "year"]).where(F.col("n") > 0)
+    joined = per_item.join(_members_by_item(movies), "item_id")
+    yearly = _with_mean(merge_totals(joined, ["genre", "year"]))
+    by_year = Window.partitionBy("genre").orderBy("year")
+    previous = F.when(
+        F.lag("year").over(by_year) == F.col("year") - 1, F.lag("avg_rating").over(by_year)
+    )
+    return yearly.select(
+        "genre", "year", "rating_count", "avg_rating", previous.alias("previous_avg_rating")
+    ).withColumn("change", F.col("avg_rating") - F.col("previous_avg_rating"))
+
+
+GENRE_RATING_TREND_BY_YEAR_SQL = f"""
+WITH members AS ({_MEMBERS_SQL}),
+yearly AS (
+  SELECT genre, CAST(year(make_timestamp(timestamp * 1000000)) AS INTEGER) AS year,
+         count(r.rating) AS rating_count, avg(r.rating) AS avg_rating
+  FROM ratings r JOIN members m ON r.item_id = m.id
+  WHERE r.rating IS NOT NULL AND {_VALID_TIME_SQL} GROUP BY 1, 2),
+linked AS (
+  SELECT *, CASE WHEN lag(year) OVER w = year - 1 THEN lag(avg_rating) OVER w END
+              AS previous_avg_rating
+  FROM yearly WINDOW w AS (PARTITION BY genre ORDER BY year))
+SELECT genre, year, rating_count, avg_rating, previous_avg_rating,
+       avg_rating - previous_avg_rating AS change
+FROM linked
+"""
+
+
 # Per user and user attribute.
 
 
@@ -368,3 +408,8 @@ def run_user_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_monthly_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_rating_activity(Tables(spark, tables_dir).ratings)
+
+
+def run_genre_rating_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return genre_rating_trend_by_year(t.ratings, t.movies)

@@ -280,6 +280,44 @@ QUALIFY dense_rank() OVER (PARTITION BY year, genre ORDER BY score DESC) = 1
 """
 
 
+def top_rated_by_genre_current(
+    ratings: DataFrame,
+    movies: DataFrame,
+    min_reviews: int = DEFAULT_MIN_REVIEWS,
+    precision: int = DEFAULT_PRECISION,
+) -> DataFrame:
+    """The flagship over each user's current rating of each movie.
+
+    Repeated deliveries and re-ratings collapse to the latest rating event of a
+    (user, movie) pair (the highest score on a tied time), so a user who rated
+    a movie three times counts once, with their latest opinion. Rows without a
+    rating or a time cannot be ordered and take no part.
+    """
+    current = (
+        ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("user_id", "item_id")
+        .agg(F.max(F.struct("timestamp", "rating")).alias("last"))
+        .select("item_id", F.col("last.rating").alias("rating"))
+    )
+    return top_rated_by_genre(current, movies, min_reviews, precision)
+
+
+TOP_RATED_BY_GENRE_CURRENT_SQL = f"""
+WITH current AS (
+  SELECT user_id, item_id, arg_max(rating, (timestamp, rating)) AS rating FROM ratings
+  WHERE rating IS NOT NULL AND timestamp IS NOT NULL GROUP BY user_id, item_id),
+stats AS (
+  SELECT item_id, avg(rating) AS score FROM current
+  GROUP BY item_id HAVING count(rating) >= 50),
+members AS (
+  SELECT id, title, genre FROM movies
+  UNPIVOT (genre_flag FOR genre IN ({_GENRE_COLUMNS})) WHERE genre_flag = 1)
+SELECT title, genre, round(score, 4) AS avg_rating
+FROM stats JOIN members ON stats.item_id = members.id
+QUALIFY dense_rank() OVER (PARTITION BY genre ORDER BY score DESC) = 1
+"""
+
+
 # Entry points over a folder of landed tables.
 
 
@@ -316,3 +354,8 @@ def run_top_rated_by_genre_per_gender(spark: SparkSession, tables_dir: str) -> D
 def run_top_rated_by_genre_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return top_rated_by_genre_per_year(t.ratings, t.movies)
+
+
+def run_top_rated_by_genre_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return top_rated_by_genre_current(t.ratings, t.movies)
