@@ -4,18 +4,19 @@ Where a job can aggregate before it joins, it does, and the hot key collapses
 in the map-side combine. The salted join below is for the joins that must keep
 row-level detail on the big side (a rating per row, or per user and movie).
 
-The heaviest keys are found with a bounded top-k over per-key counts. Rows of
-those keys on the big side get a deterministic salt in `[0, buckets)`; the
-small side's rows of the same keys are replicated once per salt. The shuffle
-then runs on `(key, salt)`, so a hot key is spread over `buckets` tasks instead
-of one. The salt is a hash of the row's values, not a random number, so a task
-recomputed after an executor loss sends every row to the same place again.
+The heaviest keys are found with a bounded top-k over per-key row counts. Each
+hot key gets its own number of salt buckets, enough for about
+`rows_per_bucket` rows each (capped at `max_buckets`), so a key holding a
+third of the data is spread over many tasks while a mildly popular key is left
+alone. Rows of a hot key on the big side get a deterministic salt in
+`[0, buckets)`; the small side's rows of the same key are replicated once per
+salt. The shuffle then runs on `(key, salt)`. The salt is a hash of the row's
+values, not a random number, so a task recomputed after an executor loss sends
+every row to the same place again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,19 +24,26 @@ from reelstat.session import shuffle_partitions
 
 # At most this many keys are treated as hot; the broadcast set is that small.
 HEAVY_KEY_LIMIT = 32
+# Target number of big-side rows per salt bucket of a hot key.
+ROWS_PER_BUCKET = 2_000_000
 
 _HOT = "_hot_key"
+_ROWS = "_hot_rows"
+_BUCKETS = "_hot_buckets"
 _SALT = "_salt"
 
 
 def heavy_keys(df: DataFrame, key: str, limit: int = HEAVY_KEY_LIMIT) -> DataFrame:
-    """The `limit` keys with the most rows of `df`; a set of at most `limit` rows."""
+    """The `limit` keys with the most rows of `df`, with their row counts.
+
+    A bounded TakeOrderedAndProject: at most `limit` rows, whatever the data size.
+    """
     return (
         df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .orderBy(F.desc("_rows"))
+        .agg(F.count(F.lit(1)).alias(_ROWS))
+        .orderBy(F.desc(_ROWS))
         .limit(limit)
-        .select(F.col(key).alias(_HOT))
+        .select(F.col(key).alias(_HOT), _ROWS)
     )
 
 
@@ -46,49 +54,51 @@ def salted_join(
     how: str = "inner",
     heavy: DataFrame | None = None,
     buckets: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_buckets: int | None = None,
 ) -> DataFrame:
     """Equi-join `big` to `small` on column `key`, spreading hot keys over many tasks.
 
     `how` is one of inner, left, left_semi or left_anti, with `big` on the left.
-    `heavy` is a bounded set of hot keys (column `_hot_key`); by default the
-    heaviest keys of `big`.
+    `heavy` is a bounded set of hot keys (columns `_hot_key`, `_hot_rows`); by
+    default the heaviest keys of `big`. `buckets` fixes the number of salt
+    buckets of every hot key; otherwise each key gets rows / `rows_per_bucket`
+    buckets, at most `max_buckets` (default: four times the shuffle partitions).
     """
     if how not in {"inner", "left", "left_outer", "left_semi", "left_anti"}:
         raise ValueError(f"unsupported join type for a salted join: {how}")
-    spark = big.sparkSession
-    n = buckets or shuffle_partitions(spark)
-    hot = F.broadcast((heavy if heavy is not None else heavy_keys(big, key)).distinct())
-    hot_flag = hot.withColumn("_is_hot", F.lit(True))
+    cap = max_buckets or 4 * shuffle_partitions(big.sparkSession)
+    hot = heavy if heavy is not None else heavy_keys(big, key)
+    if buckets is not None:
+        count = F.lit(buckets)
+    else:
+        count = F.least(F.lit(cap), F.greatest(F.lit(1), F.ceil(F.col(_ROWS) / rows_per_bucket)))
+    hot = F.broadcast(hot.select(_HOT, count.cast("int").alias(_BUCKETS)))
 
     salted_big = (
-        big.join(hot_flag, big[key] == hot_flag[_HOT], "left")
+        big.join(hot, big[key] == hot[_HOT], "left")
         .withColumn(
             _SALT,
             F.when(
-                F.col("_is_hot"),
-                F.pmod(F.xxhash64(*[big[c] for c in big.columns]), F.lit(n)),
+                F.col(_BUCKETS) > 1,
+                F.pmod(F.xxhash64(*[big[c] for c in big.columns]), F.col(_BUCKETS)),
             )
             .otherwise(F.lit(0))
             .cast("int"),
         )
-        .drop(_HOT, "_is_hot")
+        .drop(_HOT, _BUCKETS)
     )
     salted_small = (
-        small.join(hot_flag, small[key] == hot_flag[_HOT], "left")
+        small.join(hot, small[key] == hot[_HOT], "left")
         .withColumn(
             _SALT,
             F.explode(
-                F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
+                F.when(
+                    F.col(_BUCKETS) > 1, F.sequence(F.lit(0), F.col(_BUCKETS) - 1)
+                ).otherwise(F.array(F.lit(0)))
             ),
         )
-        .drop(_HOT, "_is_hot")
+        .drop(_HOT, _BUCKETS)
     )
     return salted_big.join(salted_small, [key, _SALT], how).drop(_SALT)
 
-
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows, NULL equal to NULL (grouping semantics)."""
-    cols = list(columns or df.columns)
-    return df.select(*cols).distinct()

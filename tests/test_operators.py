@@ -60,11 +60,22 @@ def test_salted_join_equals_plain_join(spark):
     )
     for how in ("inner", "left", "left_semi", "left_anti"):
         expected = big.join(small, "key", how)
-        actual = salted_join(big, small, "key", how=how, buckets=5)
-        assert_same_bag(
-            [tuple(r) for r in actual.select(*expected.columns).collect()],
-            [tuple(r) for r in expected.collect()],
-        )
+        fixed = salted_join(big, small, "key", how=how, buckets=5)
+        by_size = salted_join(big, small, "key", how=how, rows_per_bucket=40)
+        for actual in (fixed, by_size):
+            assert_same_bag(
+                [tuple(r) for r in actual.select(*expected.columns).collect()],
+                [tuple(r) for r in expected.collect()],
+            )
+
+
+def test_hot_key_gets_buckets_by_size(spark):
+    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("k1", 1)], "key string, v int")
+    small = spark.createDataFrame([("hot", "x"), ("k1", "z")], "key string, w string")
+    joined = salted_join(big, small, "key", rows_per_bucket=40)
+    plan = joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan
+    assert joined.count() == 301
 
 
 def _movies(spark, flag_rows, ids=None):
