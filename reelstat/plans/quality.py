@@ -29,16 +29,6 @@ OUTER_SPACE_PATTERN = r"(?U)^\s|\s\z"
 # Characters that force quoting in a delimited export.
 DELIMITER_CHARS_PATTERN = r"[|\"\\\r\n]"
 
-REJECT_REASONS = (
-    "null_rating",
-    "rating_out_of_range",
-    "null_timestamp",
-    "timestamp_out_of_range",
-    "unknown_item",
-    "unknown_user",
-)
-
-
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 

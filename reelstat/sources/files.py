@@ -20,7 +20,8 @@ class Entry:
     length: int
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop FileSystem of `path` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,23 +29,23 @@ def _path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def list_dir(spark: SparkSession, path: str) -> list[Entry]:
     """Entries directly inside a folder (not recursive)."""
-    fs, hpath = _path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return [
         Entry(
             path=st.getPath().toString(),
@@ -57,7 +58,7 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
 
 
 def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     fs.mkdirs(hpath)
 
 
@@ -72,7 +73,7 @@ def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
     conf = sc._jsc.hadoopConfiguration()
     src_path = jvm.org.apache.hadoop.fs.Path(src)
     dst_path = jvm.org.apache.hadoop.fs.Path(dst)
-    fs, _ = _path(spark, dst)
+    fs, _ = hadoop_path(spark, dst)
     qualified_dst = fs.makeQualified(dst_path)
     parent = qualified_dst.getParent()
     if parent is not None and not fs.exists(parent):
@@ -85,6 +86,6 @@ def rename_replacing(spark: SparkSession, src: str, dst: str) -> None:
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created itself in this run."""
-    fs, hpath = _path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)

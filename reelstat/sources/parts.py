@@ -115,5 +115,5 @@ def read_text_export(spark: SparkSession, path: str, sep: str = RESULT_SEP) -> D
 
 
 def _length(spark: SparkSession, path: str) -> int:
-    fs, hpath = files._path(spark, path)
+    fs, hpath = files.hadoop_path(spark, path)
     return int(fs.getFileStatus(hpath).getLen())

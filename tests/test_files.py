@@ -41,6 +41,8 @@ def test_scan_laws(spark, tmp_path):
             T.StructField("t", T.StringType()),
         ]
     )
+    # Made-up lines for the test, among them a bad number, a short and a long
+    # line, a blank line and a Latin-1 byte that is not valid UTF-8.
     path = _write(
         str(tmp_path / "scan.txt"),
         b"007|5|ok\n2|x|bad\n3\n4|2|a|extra\n|3|nokey\n\n6|1|caf\xe9\n",
@@ -149,6 +151,7 @@ def test_consolidate_rejects_other_headers(spark, tmp_path):
 
 def test_ingest_lands_once(spark, tmp_path):
     raw = tmp_path / "raw"
+    # Made-up raw files; the movies line holds a Latin-1 byte on purpose.
     sources = {
         "ratings": _write(str(raw / "u.data"), b"1\t2\t3\t4\n\n5\t6\t7\t8\r\n"),
         "movies": _write(str(raw / "u.item"), b"1|caf\xe9|x\n"),

@@ -46,7 +46,8 @@ def test_export_end_to_end_and_rerun(spark, tmp_path):
     sources = _raw(tmp_path)
     zone, work = str(tmp_path / "zone"), str(tmp_path / "work")
     export = str(tmp_path / "export" / "top.csv")
-    # A stopped earlier run left a stale part and a cut-off export file.
+    # A stopped earlier run left a stale part and a cut-off export file
+    # (both made up for the test).
     os.makedirs(work)
     (tmp_path / "work" / "part-99-stale.csv").write_text("title|genre|avg_rating\nold|war|1.0\n")
     os.makedirs(tmp_path / "export")
