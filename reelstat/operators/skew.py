@@ -37,11 +37,14 @@ def heavy_keys(df: DataFrame, key: str, limit: int = HEAVY_KEY_LIMIT) -> DataFra
     """The `limit` keys with the most rows of `df`, with their row counts.
 
     A bounded TakeOrderedAndProject: at most `limit` rows, whatever the data size.
+    Ties on the count are broken by the key, so the set is a function of the
+    data alone: both sides of a salted join see the same hot keys even if the
+    set is computed twice.
     """
     return (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias(_ROWS))
-        .orderBy(F.desc(_ROWS))
+        .orderBy(F.desc(_ROWS), F.asc_nulls_last(key))
         .limit(limit)
         .select(F.col(key).alias(_HOT), _ROWS)
     )
