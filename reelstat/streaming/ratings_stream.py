@@ -6,10 +6,17 @@ restart from the checkpoint neither loses nor double-counts rows:
 
 * `start_landing` appends every row to a Parquet table through the file sink,
   whose commit log makes each micro-batch's files visible exactly once.
-* `start_item_stats`, `start_top_rated_by_genre` and `start_monthly_activity`
-  keep per-key sums and counts in Spark's state store and publish the current
-  result after each micro-batch with `foreachBatch`. A batch that is replayed
-  after a stop rewrites the same result, so publishing is idempotent.
+* `start_item_stats` keeps per-movie sums and counts in Spark's state store and
+  emits only the movies a micro-batch changed (update mode). Each batch's
+  changes go to their own folder `batch_id=N` of an append-only log; the
+  current table is the latest entry per movie (`read_item_stats`). The cost of
+  a batch follows the batch, not the catalogue.
+* `start_top_rated_by_genre` and `start_monthly_activity` publish their
+  complete current result after each micro-batch: the winners need every
+  movie's current mean, and the monthly table holds at most 1,200 rows.
+
+A batch that is replayed after a stop rewrites the same folder with the same
+rows, so publishing is idempotent.
 
 No watermark is set: rows may arrive long after newer ones and none may be
 dropped for lateness, so every key keeps its state. The state is one row per
@@ -102,16 +109,37 @@ def item_stats_from_totals(totals: DataFrame) -> DataFrame:
 def start_item_stats(
     stream: DataFrame, target_dir: str, checkpoint_dir: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Keep per-movie mean and count current in `target_dir` after each batch."""
+    """Log the per-movie mean and count of every movie a batch changed.
+
+    The current table is read with `read_item_stats(spark, target_dir)`.
+    """
     stats = item_stats_from_totals(item_totals_stream(stream))
+    root = target_dir.rstrip("/")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+
     return (
         _writer(stats, checkpoint_dir, available_now)
-        .outputMode("complete")
-        .foreachBatch(_publisher(target_dir))
+        .outputMode("update")
+        .foreachBatch(publish)
         .start()
     )
 
 
+def read_item_stats(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The current per-movie statistics: each movie's entry from its latest batch."""
+    log = spark.read.parquet(target_dir)
+    latest = log.groupBy("item_id").agg(
+        F.max_by(F.struct("avg_rating", "count_rating"), "batch_id").alias("current")
+    )
+    return latest.select(
+        "item_id",
+        F.col("current.avg_rating").alias("avg_rating"),
+        F.col("current.count_rating").alias("count_rating"),
+    )
+
+
 # Best-rated movies per genre.
 
 

@@ -11,6 +11,7 @@ from reelstat.operators.stats import item_stats
 from reelstat.plans.top_rated import top_rated_by_genre
 from reelstat.streaming.ratings_stream import (
     ratings_stream,
+    read_item_stats,
     read_published,
     start_item_stats,
     start_landing,
@@ -60,8 +61,11 @@ def test_item_stats_and_winners_survive_restart(spark, data_root, tmp_path):
         lambda now: start_top_rated_by_genre(ratings_stream(spark, source), movies, winners_dir,
                                              str(tmp_path / "ck2"), available_now=now)
     )
-    assert_same_bag([tuple(r) for r in read_published(spark, stats_dir).collect()],
+    assert_same_bag([tuple(r) for r in read_item_stats(spark, stats_dir).collect()],
                     [tuple(r) for r in item_stats(table).collect()])
+    # Later batches log only the movies they changed.
+    logged = spark.read.parquet(stats_dir).groupBy("batch_id").count().collect()
+    assert len(logged) >= 2
     assert_same_bag([tuple(r) for r in read_published(spark, winners_dir).collect()],
                     [tuple(r) for r in top_rated_by_genre(table, movies).collect()])
 
