@@ -48,10 +48,10 @@ def _report(*parts: DataFrame) -> DataFrame:
 
 
 def _rows_without_match(
-    ratings: DataFrame, key: str, reference: DataFrame, ref_key: str, check: str
+    ratings: DataFrame, key: str, lookup: DataFrame, lookup_key: str, check: str
 ) -> DataFrame:
     per_key = ratings.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-    ids = reference.select(F.col(ref_key).alias(key)).distinct()
+    ids = lookup.select(F.col(lookup_key).alias(key)).distinct()
     return per_key.join(ids, key, "left_anti").agg(F.sum("c").alias(check))
 
 
