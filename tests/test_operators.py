@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.genres import genre_pair_counts, movie_genres, unpivot_flags
 from reelstat.operators.ranking import dense_rank_desc, top_k_dense
+from reelstat.operators.sessions import sessions
 from reelstat.operators.skew import salted_join
 from reelstat.sources.schemas import GENRES, MOVIES_SCHEMA
 from tests.conftest import assert_same_bag
@@ -108,3 +109,42 @@ def test_genre_pairs_against_brute_force(spark):
             expected[(a, b)] = expected.get((a, b), 0) + 1
     actual = {(r.genre_a, r.genre_b): r.movie_count for r in genre_pair_counts(movies).collect()}
     assert actual == expected
+
+
+def _brute_sessions(events, gap):
+    out = []
+    by_key = {}
+    for k, t, n in events:
+        by_key.setdefault(k, []).append((t, n))
+    for k, items in by_key.items():
+        items.sort()
+        start, end, total = items[0][0], items[0][0], items[0][1]
+        for t, n in items[1:]:
+            if t - end > gap:
+                out.append((k, start, end, total))
+                start, total = t, 0
+            end, total = t, total + n
+        out.append((k, start, end, total))
+    return out
+
+
+def test_sessions_against_brute_force(spark):
+    rnd = random.Random(21)
+    events = []
+    # A heavy user with one long session crossing many partitions, then a gap
+    # of exactly the limit (same session) and one just over it (new session).
+    t = 1_000_000
+    for _ in range(3000):
+        t += rnd.choice([10, 60, 600])
+        events.append(("heavy", t, 1))
+    events.append(("heavy", t + 1800, 2))
+    events.append(("heavy", t + 1800 + 1801, 3))
+    for user in range(40):
+        t = 1_000_000 + user
+        for _ in range(rnd.randint(1, 30)):
+            t += rnd.choice([5, 1000, 1801, 5000])
+            events.append((f"u{user}", t, rnd.randint(1, 3)))
+    df = spark.createDataFrame(events, "key string, t long, n long").repartition(7)
+    found = sessions(df, "key", "t", 1800, ["n"])
+    actual = [tuple(r) for r in found.select("key", "session_start", "session_end", "n").collect()]
+    assert_same_bag(actual, _brute_sessions(events, 1800))
