@@ -4,8 +4,9 @@ Where a job can aggregate before it joins, it does, and the hot key collapses
 in the map-side combine. The salted join below is for the joins that must keep
 row-level detail on the big side (a rating per row, or per user and movie).
 
-The heaviest keys are found with a bounded top-k over per-key row counts. Each
-hot key gets its own number of salt buckets, enough for about
+The heaviest keys are found with a bounded top-k over per-key row counts (at
+most 32 rows reach the driver). Each hot key gets its own number of salt
+buckets, enough for about
 `rows_per_bucket` rows each (capped at `max_buckets`), so a key holding a
 third of the data is spread over many tasks while a mildly popular key is left
 alone. Rows of a hot key on the big side get a deterministic salt in
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstat.session import shuffle_partitions
 
@@ -67,16 +69,30 @@ def salted_join(
     default the heaviest keys of `big`. `buckets` fixes the number of salt
     buckets of every hot key; otherwise each key gets rows / `rows_per_bucket`
     buckets, at most `max_buckets` (default: four times the shuffle partitions).
+
+    The hot-key set (at most `HEAVY_KEY_LIMIT` rows) is computed once, up
+    front; when no key needs more than one bucket the result is a plain join
+    and Spark's adaptive execution plans it as usual.
     """
     if how not in {"inner", "left", "left_outer", "left_semi", "left_anti"}:
         raise ValueError(f"unsupported join type for a salted join: {how}")
-    cap = max_buckets or 4 * shuffle_partitions(big.sparkSession)
-    hot = heavy if heavy is not None else heavy_keys(big, key)
-    if buckets is not None:
-        count = F.lit(buckets)
-    else:
-        count = F.least(F.lit(cap), F.greatest(F.lit(1), F.ceil(F.col(_ROWS) / rows_per_bucket)))
-    hot = F.broadcast(hot.select(_HOT, count.cast("int").alias(_BUCKETS)))
+    spark = big.sparkSession
+    cap = max_buckets or 4 * shuffle_partitions(spark)
+    found = (heavy if heavy is not None else heavy_keys(big, key)).collect()
+    plan = []
+    for row in found:
+        n = buckets if buckets is not None else min(cap, max(1, -(-row[_ROWS] // rows_per_bucket)))
+        if n > 1:
+            plan.append((row[_HOT], int(n)))
+    if not plan:
+        return big.join(small, key, how)
+    schema = T.StructType(
+        [
+            T.StructField(_HOT, big.schema[key].dataType, True),
+            T.StructField(_BUCKETS, T.IntegerType(), False),
+        ]
+    )
+    hot = F.broadcast(spark.createDataFrame(plan, schema))
 
     salted_big = (
         big.join(hot, big[key] == hot[_HOT], "left")
@@ -104,4 +120,3 @@ def salted_join(
         .drop(_HOT, _BUCKETS)
     )
     return salted_big.join(salted_small, [key, _SALT], how).drop(_SALT)
-
