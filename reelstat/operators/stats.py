@@ -76,3 +76,34 @@ def rating_histogram(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
             for s in range(1, 6)
         ]
     )
+
+
+# (time, rating) packed into one exact decimal: time * 10^10 + (rating + 2^31).
+# The rating part lies in [0, 2^32) < 10^10, so the packed order is the order
+# of the pair, and a max over it stays a hash aggregate (a max over a struct
+# of the two would fall back to a sort-based aggregate).
+_PACK_SHIFT = 10**10
+_RATING_OFFSET = 2**31
+_PACKED = "decimal(38,0)"
+
+
+def latest_ratings(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key: the rating of the latest event and its time (Unix seconds).
+
+    Only rows with both a rating and a timestamp take part; on a tied latest
+    time the highest rating is taken.
+    """
+    packed = F.col("timestamp").cast(_PACKED) * F.lit(_PACK_SHIFT).cast(_PACKED) + (
+        F.col("rating").cast(_PACKED) + F.lit(_RATING_OFFSET).cast(_PACKED)
+    )
+    latest = (
+        ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy(*keys)
+        .agg(F.max(packed).alias("_packed"))
+    )
+    low = F.pmod(F.col("_packed"), F.lit(_PACK_SHIFT).cast(_PACKED))
+    return latest.select(
+        *keys,
+        (low - F.lit(_RATING_OFFSET)).cast("int").alias("rating"),
+        ((F.col("_packed") - low) / F.lit(_PACK_SHIFT)).cast("long").alias("timestamp"),
+    )

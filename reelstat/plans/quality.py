@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import epoch_to_timestamp, in_valid_time_range
 from reelstat.operators.skew import salted_join
+from reelstat.operators.stats import latest_ratings
 from reelstat.session import checkpoint_root
 from reelstat.sources.schemas import GENRES
 from reelstat.sources.tables import Tables
@@ -102,16 +103,9 @@ FROM events GROUP BY user_id, item_id HAVING count(*) >= 2
 
 def latest_rating_per_user_item(ratings: DataFrame) -> DataFrame:
     """Each user's current rating of each movie: the latest event, highest on a tie."""
-    latest = (
-        ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("user_id", "item_id")
-        .agg(F.max(F.struct("timestamp", "rating")).alias("last"))
-    )
+    latest = latest_ratings(ratings, ["user_id", "item_id"])
     return latest.select(
-        "user_id",
-        "item_id",
-        F.col("last.rating").alias("rating"),
-        epoch_to_timestamp(F.col("last.timestamp")).alias("rated_at"),
+        "user_id", "item_id", "rating", epoch_to_timestamp("timestamp").alias("rated_at")
     )
 
 

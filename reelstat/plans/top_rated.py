@@ -22,7 +22,7 @@ from reelstat.functions.columns import in_valid_time_range, round_half_up, utc_y
 from reelstat.operators.genres import movie_genres
 from reelstat.operators.ranking import dense_rank_desc, top_k_dense, top_per_group
 from reelstat.operators.skew import salted_join
-from reelstat.operators.stats import item_scores, with_min_support
+from reelstat.operators.stats import item_scores, latest_ratings, with_min_support
 from reelstat.sources.schemas import GENRES
 from reelstat.sources.tables import Tables
 
@@ -293,12 +293,7 @@ def top_rated_by_genre_current(
     a movie three times counts once, with their latest opinion. Rows without a
     rating or a time cannot be ordered and take no part.
     """
-    current = (
-        ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("user_id", "item_id")
-        .agg(F.max(F.struct("timestamp", "rating")).alias("last"))
-        .select("item_id", F.col("last.rating").alias("rating"))
-    )
+    current = latest_ratings(ratings, ["user_id", "item_id"]).select("item_id", "rating")
     return top_rated_by_genre(current, movies, min_reviews, precision)
 
 
