@@ -9,8 +9,9 @@ restart from the checkpoint neither loses nor double-counts rows:
 * `start_item_stats` keeps per-movie sums and counts in Spark's state store and
   emits only the movies a micro-batch changed (update mode). Each batch's
   changes go to their own folder `batch_id=N` of an append-only log; the
-  current table is the latest entry per movie (`read_item_stats`). The cost of
-  a batch follows the batch, not the catalogue.
+  current table is the latest entry per movie (`read_item_stats`), and
+  `compact_item_stats` folds the log into a snapshot so that readers skip the
+  batches it covers. The cost of a batch follows the batch, not the catalogue.
 * `start_top_rated_by_genre` and `start_monthly_activity` publish their
   complete current result after each micro-batch: the winners need every
   movie's current mean, and the monthly table holds at most 1,200 rows.
@@ -42,6 +43,7 @@ from reelstat.operators.genres import movie_genres
 from reelstat.operators.ranking import top_per_group
 from reelstat.operators.stats import with_min_support
 from reelstat.plans.top_rated import DEFAULT_MIN_REVIEWS, DEFAULT_PRECISION
+from reelstat.sources import files
 from reelstat.sources.schemas import RATINGS_SCHEMA
 
 
@@ -127,9 +129,24 @@ def start_item_stats(
     )
 
 
-def read_item_stats(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The current per-movie statistics: each movie's entry from its latest batch."""
-    log = spark.read.parquet(target_dir)
+_SNAPSHOTS = "_snapshot"
+
+
+def _batch_ids(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Ids of the committed `<prefix>N` folders directly inside `folder`."""
+    if not files.is_dir(spark, folder):
+        return []
+    return sorted(
+        int(e.name[len(prefix):])
+        for e in files.list_dir(spark, folder)
+        if not e.is_file
+        and e.name.startswith(prefix)
+        and e.name[len(prefix):].isdigit()
+        and files.is_file(spark, f"{e.path}/_SUCCESS")
+    )
+
+
+def _latest_per_movie(log: DataFrame) -> DataFrame:
     latest = log.groupBy("item_id").agg(
         F.max_by(F.struct("avg_rating", "count_rating"), "batch_id").alias("current")
     )
@@ -140,6 +157,60 @@ def read_item_stats(spark: SparkSession, target_dir: str) -> DataFrame:
     )
 
 
+def _current_log(spark: SparkSession, target_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest snapshot (tagged with its batch id) and the batches after it."""
+    root = target_dir.rstrip("/")
+    snapshots = _batch_ids(spark, f"{root}/{_SNAPSHOTS}", "upto=")
+    upto = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        parts.append(
+            spark.read.parquet(f"{root}/{_SNAPSHOTS}/upto={upto}").withColumn(
+                "batch_id", F.lit(upto)
+            )
+        )
+    if any(b > upto for b in _batch_ids(spark, root, "batch_id=")):
+        deltas = spark.read.parquet(root).where(F.col("batch_id") > F.lit(upto))
+        parts.append(deltas.select("item_id", "avg_rating", "count_rating", "batch_id"))
+    if not parts:
+        return None, upto
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p)
+    return log, upto
+
+
+def read_item_stats(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The current per-movie statistics: each movie's entry from its latest batch.
+
+    Reads the newest snapshot written by `compact_item_stats` and the batches
+    logged after it.
+    """
+    log, _ = _current_log(spark, target_dir)
+    if log is None:
+        raise FileNotFoundError(f"no committed batch of per-movie statistics in {target_dir}")
+    return _latest_per_movie(log)
+
+
+def compact_item_stats(spark: SparkSession, target_dir: str) -> int | None:
+    """Fold the change log up to its newest committed batch into a snapshot.
+
+    The snapshot goes to `<target_dir>/_snapshot/upto=<N>`; readers then skip
+    the batches up to N. Returns N, or None when there is nothing new to fold.
+    Older batch folders are left for the retention policy of the table's owner.
+    """
+    root = target_dir.rstrip("/")
+    batches = _batch_ids(spark, root, "batch_id=")
+    log, upto = _current_log(spark, root)
+    if log is None or not batches or batches[-1] <= upto:
+        return None
+    newest = batches[-1]
+    _latest_per_movie(log.where(F.col("batch_id") <= F.lit(newest))).write.mode(
+        "errorifexists"
+    ).parquet(f"{root}/{_SNAPSHOTS}/upto={newest}")
+    return newest
+
+
 # Best-rated movies per genre.
 
 

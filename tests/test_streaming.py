@@ -10,6 +10,7 @@ from reelstat.plans.aggregates import monthly_rating_activity
 from reelstat.operators.stats import item_stats
 from reelstat.plans.top_rated import top_rated_by_genre
 from reelstat.streaming.ratings_stream import (
+    compact_item_stats,
     ratings_stream,
     read_item_stats,
     read_published,
@@ -92,3 +93,24 @@ def test_monthly_and_landing_survive_restart(spark, data_root, tmp_path):
     )
     assert_same_bag([tuple(r) for r in landed.collect()],
                     [tuple(r) for r in table.collect()])
+
+
+def test_compacted_item_stats_match_batch(spark, data_root, tmp_path):
+    source = str(tmp_path / "source")
+    table = _source(spark, data_root, source)
+    stats_dir, checkpoint = str(tmp_path / "stats"), str(tmp_path / "ck")
+    first = start_item_stats(ratings_stream(spark, source, 2), stats_dir, checkpoint, True)
+    first.awaitTermination(300)
+    upto = compact_item_stats(spark, stats_dir)
+    assert upto is not None
+    assert compact_item_stats(spark, stats_dir) is None
+    assert_same_bag([tuple(r) for r in read_item_stats(spark, stats_dir).collect()],
+                    [tuple(r) for r in item_stats(table).collect()])
+    # More files arrive after the snapshot: the reader folds them in.
+    extra = table.where("rating = 5")
+    extra.write.mode("append").parquet(source)
+    again = start_item_stats(ratings_stream(spark, source, 2), stats_dir, checkpoint, True)
+    again.awaitTermination(300)
+    both = table.unionByName(extra)
+    assert_same_bag([tuple(r) for r in read_item_stats(spark, stats_dir).collect()],
+                    [tuple(r) for r in item_stats(both).collect()])
