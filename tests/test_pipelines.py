@@ -131,3 +131,18 @@ def test_flagship_ignores_input_partitioning(spark, data_root):
         t.ratings.repartition(13, "user_id"), t.movies.repartition(5).sortWithinPartitions("title")
     )
     assert_same_bag([tuple(r) for r in shuffled.collect()], base)
+
+
+def test_export_command_line(spark, tmp_path):
+    from reelstat.jobs import export as export_job
+
+    sources = _raw(tmp_path)
+    target = str(tmp_path / "out" / "top.csv")
+    argv = ["--ratings", sources["ratings"], "--movies", sources["movies"],
+            "--users", sources["users"], "--input-zone", str(tmp_path / "zone"),
+            "--work-dir", str(tmp_path / "work"), "--export", target,
+            "--min-reviews", "4"]
+    assert export_job.run(spark, argv) == target
+    assert_same_bag([tuple(r) for r in read_result(spark, target).collect()], EXPECTED)
+    with pytest.raises(SystemExit):
+        export_job.parse_args(["--ratings", "r"])
