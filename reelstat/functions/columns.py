@@ -54,7 +54,3 @@ def age_band(c: str | Column) -> Column:
     age = col_of(c)
     return (F.floor(age / F.lit(10)) * F.lit(10)).cast("int")
 
-
-def is_valid_rating(c: str | Column) -> Column:
-    r = col_of(c)
-    return r.isNotNull() & r.between(1, 5)
