@@ -59,7 +59,7 @@ def salted_join(
     how: str = "inner",
     heavy: DataFrame | None = None,
     buckets: int | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
 ) -> DataFrame:
     """Equi-join `big` to `small` on column `key`, spreading hot keys over many tasks.
@@ -68,7 +68,8 @@ def salted_join(
     `heavy` is a bounded set of hot keys (columns `_hot_key`, `_hot_rows`); by
     default the heaviest keys of `big`. `buckets` fixes the number of salt
     buckets of every hot key; otherwise each key gets rows / `rows_per_bucket`
-    buckets, at most `max_buckets` (default: four times the shuffle partitions).
+    buckets (default `ROWS_PER_BUCKET`), at most `max_buckets` (default: four
+    times the shuffle partitions).
 
     The hot-key set (at most `HEAVY_KEY_LIMIT` rows) is computed once, up
     front; when no key needs more than one bucket the result is a plain join
@@ -78,10 +79,11 @@ def salted_join(
         raise ValueError(f"unsupported join type for a salted join: {how}")
     spark = big.sparkSession
     cap = max_buckets or 4 * shuffle_partitions(spark)
+    per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     found = (heavy if heavy is not None else heavy_keys(big, key)).collect()
     plan = []
     for row in found:
-        n = buckets if buckets is not None else min(cap, max(1, -(-row[_ROWS] // rows_per_bucket)))
+        n = buckets if buckets is not None else min(cap, max(1, -(-row[_ROWS] // per_bucket)))
         if n > 1:
             plan.append((row[_HOT], int(n)))
     if not plan:
