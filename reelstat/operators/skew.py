@@ -1,19 +1,26 @@
 """Joins on keys where one value may hold a large share of all rows.
 
 Where a job can aggregate before it joins, it does, and the hot key collapses
-in the map-side combine. The salted join below is for the joins that must keep
-row-level detail on the big side (a rating per row, or per user and movie).
-
-The heaviest keys are found with a bounded top-k over per-key row counts (at
-most 32 rows reach the driver). Each hot key gets its own number of salt
-buckets, enough for about
-`rows_per_bucket` rows each (capped at `max_buckets`), so a key holding a
-third of the data is spread over many tasks while a mildly popular key is left
-alone. Rows of a hot key on the big side get a deterministic salt in
-`[0, buckets)`; the small side's rows of the same key are replicated once per
-salt. The shuffle then runs on `(key, salt)`. The salt is a hash of the row's
-values, not a random number, so a task recomputed after an executor loss sends
-every row to the same place again.
+in the map-side combine. `skew_join` is for the joins that must keep row-level
+detail on the big side (a rating per row, or per user and movie).
+
+The heaviest keys of the big side are found with a bounded top-k over per-key
+row counts (at most `HEAVY_KEY_LIMIT` rows reach the driver). A key needs care
+when it holds more than `ROWS_PER_BUCKET` rows. Then:
+
+* Split (the usual case). The small side's rows of the hot keys are counted;
+  when there are at most `BROADCAST_ROW_LIMIT` of them (a checked bound), the
+  big side is split by a literal `IN` filter: rows of hot keys are joined to
+  the broadcast hot rows where they are, without any shuffle, and all other
+  rows take an ordinary shuffle join. Identical copies of a row are handled
+  like any other rows, however many there are.
+* Salt (fallback, when a hot key has too many rows on the small side as
+  well). Each hot key gets rows / `ROWS_PER_BUCKET` buckets, at most
+  `max_buckets`; big-side rows get a deterministic salt (a hash of their
+  values, so a recomputed task sends every row to the same place) and the
+  small side's rows of that key are replicated once per salt.
+
+When no key is hot the result is a plain join, planned by AQE as usual.
 """
 
 from __future__ import annotations
@@ -24,24 +31,27 @@ from pyspark.sql import types as T
 
 from reelstat.session import shuffle_partitions
 
-# At most this many keys are treated as hot; the broadcast set is that small.
+# At most this many keys are treated as hot.
 HEAVY_KEY_LIMIT = 32
-# Target number of big-side rows per salt bucket of a hot key.
+# A key with more big-side rows than this is hot; also the salt bucket size.
 ROWS_PER_BUCKET = 2_000_000
+# Largest number of small-side rows of hot keys that is broadcast.
+BROADCAST_ROW_LIMIT = 200_000
 
 _HOT = "_hot_key"
 _ROWS = "_hot_rows"
 _BUCKETS = "_hot_buckets"
 _SALT = "_salt"
 
+_JOIN_TYPES = {"inner", "left", "left_outer", "left_semi", "left_anti"}
+
 
 def heavy_keys(df: DataFrame, key: str, limit: int = HEAVY_KEY_LIMIT) -> DataFrame:
     """The `limit` keys with the most rows of `df`, with their row counts.
 
-    A bounded TakeOrderedAndProject: at most `limit` rows, whatever the data size.
-    Ties on the count are broken by the key, so the set is a function of the
-    data alone: both sides of a salted join see the same hot keys even if the
-    set is computed twice.
+    A bounded TakeOrderedAndProject: at most `limit` rows, whatever the data
+    size. Ties on the count are broken by the key, so the set is a function of
+    the data alone.
     """
     return (
         df.groupBy(key)
@@ -52,7 +62,24 @@ def heavy_keys(df: DataFrame, key: str, limit: int = HEAVY_KEY_LIMIT) -> DataFra
     )
 
 
-def salted_join(
+def _hot_keys(
+    big: DataFrame,
+    key: str,
+    heavy: DataFrame | None,
+    per_bucket: int,
+    cap: int,
+    buckets: int | None,
+) -> list[tuple[object, int]]:
+    found = (heavy if heavy is not None else heavy_keys(big, key)).collect()
+    plan = []
+    for row in found:
+        n = buckets if buckets is not None else min(cap, max(1, -(-row[_ROWS] // per_bucket)))
+        if n > 1:
+            plan.append((row[_HOT], int(n)))
+    return plan
+
+
+def skew_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
@@ -61,33 +88,50 @@ def salted_join(
     buckets: int | None = None,
     rows_per_bucket: int | None = None,
     max_buckets: int | None = None,
+    broadcast_limit: int | None = None,
 ) -> DataFrame:
-    """Equi-join `big` to `small` on column `key`, spreading hot keys over many tasks.
-
-    `how` is one of inner, left, left_semi or left_anti, with `big` on the left.
-    `heavy` is a bounded set of hot keys (columns `_hot_key`, `_hot_rows`); by
-    default the heaviest keys of `big`. `buckets` fixes the number of salt
-    buckets of every hot key; otherwise each key gets rows / `rows_per_bucket`
-    buckets (default `ROWS_PER_BUCKET`), at most `max_buckets` (default: four
-    times the shuffle partitions).
-
-    The hot-key set (at most `HEAVY_KEY_LIMIT` rows) is computed once, up
-    front; when no key needs more than one bucket the result is a plain join
-    and Spark's adaptive execution plans it as usual.
+    """Equi-join `big` to `small` on column `key` without sending a hot key to one task.
+
+    `how` is one of inner, left, left_semi or left_anti, with `big` on the
+    left. `heavy` is a bounded set of hot-key candidates (columns `_hot_key`,
+    `_hot_rows`); by default the heaviest keys of `big`. `buckets` forces the
+    salted path with that many buckets per hot key.
     """
-    if how not in {"inner", "left", "left_outer", "left_semi", "left_anti"}:
-        raise ValueError(f"unsupported join type for a salted join: {how}")
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"unsupported join type for a skew join: {how}")
     spark = big.sparkSession
-    cap = max_buckets or 4 * shuffle_partitions(spark)
     per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    found = (heavy if heavy is not None else heavy_keys(big, key)).collect()
-    plan = []
-    for row in found:
-        n = buckets if buckets is not None else min(cap, max(1, -(-row[_ROWS] // per_bucket)))
-        if n > 1:
-            plan.append((row[_HOT], int(n)))
+    cap = max_buckets or 4 * shuffle_partitions(spark)
+    plan = _hot_keys(big, key, heavy, per_bucket, cap, buckets)
     if not plan:
         return big.join(small, key, how)
+    hot_values = [k for k, _ in plan]
+    limit = BROADCAST_ROW_LIMIT if broadcast_limit is None else broadcast_limit
+    if buckets is None and all(k is not None for k in hot_values):
+        small_hot = small.where(F.col(key).isin(hot_values))
+        if small_hot.count() <= limit:
+            return _split_join(big, small, small_hot, key, how, hot_values)
+    return _salted_join(big, small, key, how, plan)
+
+
+def _split_join(
+    big: DataFrame,
+    small: DataFrame,
+    small_hot: DataFrame,
+    key: str,
+    how: str,
+    hot_values: list,
+) -> DataFrame:
+    is_cold = ~F.col(key).isin(hot_values) | F.col(key).isNull()
+    cold = big.where(is_cold).join(small.where(is_cold), key, how)
+    hot = big.where(~is_cold).join(F.broadcast(small_hot), key, how)
+    return cold.unionByName(hot)
+
+
+def _salted_join(
+    big: DataFrame, small: DataFrame, key: str, how: str, plan: list[tuple[object, int]]
+) -> DataFrame:
+    spark = big.sparkSession
     schema = T.StructType(
         [
             T.StructField(_HOT, big.schema[key].dataType, True),
@@ -95,7 +139,6 @@ def salted_join(
         ]
     )
     hot = F.broadcast(spark.createDataFrame(plan, schema))
-
     salted_big = (
         big.join(hot, big[key] == hot[_HOT], "left")
         .withColumn(

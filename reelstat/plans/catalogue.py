@@ -18,7 +18,7 @@ from reelstat.operators.genres import (
     movie_genres,
     unpivot_flags,
 )
-from reelstat.operators.skew import salted_join
+from reelstat.operators.skew import skew_join
 from reelstat.operators.stats import rating_totals
 from reelstat.sources.schemas import GENRES
 from reelstat.sources.tables import Tables
@@ -134,14 +134,14 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings whose item id names no catalogued movie, per unmatched id.
 
     Rows are first counted per (item, user), then anti-joined to the catalogue
-    ids with a salted join, since a catalogued movie may hold a large share of
+    ids with a skew-safe join, since a catalogued movie may hold a large share of
     all ratings.
     """
     per_item_user = ratings.groupBy("item_id", "user_id").agg(
         F.count(F.lit(1)).alias("c")
     )
     ids = movies.select(F.col("id").alias("item_id")).distinct()
-    orphans = salted_join(per_item_user, ids, "item_id", how="left_anti")
+    orphans = skew_join(per_item_user, ids, "item_id", how="left_anti")
     return orphans.groupBy("item_id").agg(
         F.sum("c").alias("row_count"), F.count(F.lit(1)).alias("user_count")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import epoch_to_timestamp, in_valid_time_range
-from reelstat.operators.skew import salted_join
+from reelstat.operators.skew import skew_join
 from reelstat.operators.stats import latest_ratings
 from reelstat.session import checkpoint_root
 from reelstat.sources.schemas import GENRES
@@ -167,7 +167,7 @@ UNION ALL SELECT 'noncanonical_item_id', count(*) FROM ratings
 def validate_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Every ratings row as stored, with `reason` = the first failed check or NULL.
 
-    The lookups of movie and user ids are salted joins, since one movie or one
+    The lookups of movie and user ids are skew-safe joins, since one movie or one
     user may hold a large share of all rating rows.
     """
     base = ratings.select("user_id", "item_id", "rating", "timestamp")
@@ -177,8 +177,8 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
     known_users = users.select(F.col("id").alias("user_id")).distinct().withColumn(
         "_known_user", F.lit(True)
     )
-    checked = salted_join(base, known_items, "item_id", how="left")
-    checked = salted_join(checked, known_users, "user_id", how="left")
+    checked = skew_join(base, known_items, "item_id", how="left")
+    checked = skew_join(checked, known_users, "user_id", how="left")
     rating, ts = F.col("rating"), F.col("timestamp")
     reason = (
         F.when(rating.isNull(), F.lit("null_rating"))

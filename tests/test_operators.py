@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelstat.operators.genres import genre_pair_counts, movie_genres, unpivot_flags
 from reelstat.operators.ranking import dense_rank_desc, top_k_dense
 from reelstat.operators.sessions import sessions
-from reelstat.operators.skew import salted_join
+from reelstat.operators.skew import skew_join
 from reelstat.sources.schemas import GENRES, MOVIES_SCHEMA
 from tests.conftest import assert_same_bag
 
@@ -52,7 +52,7 @@ def test_global_top_k(spark):
     assert len(actual) == sum(1 for r in df.collect() if r.score in scores)
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_skew_join_equals_plain_join(spark):
     # One key holds most rows; a null key and a key missing on the right are included.
     big_rows = [("hot", i) for i in range(300)] + [("k1", 1), ("k2", 2), (None, 3), ("k9", 4)]
     big = spark.createDataFrame(big_rows, "key string, v int")
@@ -61,22 +61,29 @@ def test_salted_join_equals_plain_join(spark):
     )
     for how in ("inner", "left", "left_semi", "left_anti"):
         expected = big.join(small, "key", how)
-        fixed = salted_join(big, small, "key", how=how, buckets=5)
-        by_size = salted_join(big, small, "key", how=how, rows_per_bucket=40)
-        for actual in (fixed, by_size):
+        salted = skew_join(big, small, "key", how=how, buckets=5)
+        split = skew_join(big, small, "key", how=how, rows_per_bucket=40)
+        salted_by_size = skew_join(big, small, "key", how=how, rows_per_bucket=40,
+                                   broadcast_limit=0)
+        for actual in (salted, split, salted_by_size):
             assert_same_bag(
                 [tuple(r) for r in actual.select(*expected.columns).collect()],
                 [tuple(r) for r in expected.collect()],
             )
 
 
-def test_hot_key_gets_buckets_by_size(spark):
-    big = spark.createDataFrame([("hot", i) for i in range(300)] + [("k1", 1)], "key string, v int")
+def test_hot_key_strategies(spark):
+    # A hot key made of identical copies of one row, as a landing might deliver.
+    big = spark.createDataFrame([("hot", 1)] * 300 + [("k1", 1)], "key string, v int")
     small = spark.createDataFrame([("hot", "x"), ("k1", "z")], "key string, w string")
-    joined = salted_join(big, small, "key", rows_per_bucket=40)
-    plan = joined._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" in plan
-    assert joined.count() == 301
+    split = skew_join(big, small, "key", rows_per_bucket=40)
+    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert split.count() == 301
+    salted = skew_join(big, small, "key", rows_per_bucket=40, broadcast_limit=0)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert salted.count() == 301
+    plain = skew_join(big, small, "key")
+    assert "_salt" not in plain._jdf.queryExecution().optimizedPlan().toString()
 
 
 def _movies(spark, flag_rows, ids=None):
