@@ -128,6 +128,7 @@ def ratings_quality_report(
         _count_if(rating.isNotNull() & ~rating.between(1, 5)).alias("rating_out_of_range"),
         _count_if(ts.isNull()).alias("null_timestamp"),
         _count_if(ts.isNotNull() & ~in_valid_time_range(ts)).alias("timestamp_out_of_range"),
+        _count_if(~F.col("item_id").rlike(CANONICAL_ID_PATTERN)).alias("noncanonical_item_id"),
     )
     return _report(
         row_checks,
@@ -136,11 +137,6 @@ def ratings_quality_report(
         ),
         _rows_without_match(ratings, "item_id", movies, "id", "unknown_item"),
         _rows_without_match(ratings, "user_id", users, "id", "unknown_user"),
-        ratings.agg(
-            _count_if(~F.col("item_id").rlike(CANONICAL_ID_PATTERN)).alias(
-                "noncanonical_item_id"
-            )
-        ),
     )
 
 
