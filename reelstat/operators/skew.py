@@ -20,7 +20,9 @@ when it holds more than `ROWS_PER_BUCKET` rows. Then:
   values, so a recomputed task sends every row to the same place) and the
   small side's rows of that key are replicated once per salt.
 
-When no key is hot the result is a plain join, planned by AQE as usual.
+When no key is hot the result is a plain join, planned by AQE as usual. Keys
+outside the top 32 take the ordinary join path; each of them holds at most a
+33rd of the big side's rows, and AQE's skew-join splitting still applies there.
 """
 
 from __future__ import annotations
