@@ -43,6 +43,7 @@ from reelstat.operators.genres import movie_genres
 from reelstat.operators.ranking import top_per_group
 from reelstat.operators.stats import with_min_support
 from reelstat.plans.top_rated import DEFAULT_MIN_REVIEWS, DEFAULT_PRECISION
+from reelstat.session import checkpoint_root
 from reelstat.sources import files
 from reelstat.sources.schemas import RATINGS_SCHEMA
 
@@ -215,11 +216,10 @@ def compact_item_stats(spark: SparkSession, target_dir: str) -> int | None:
 
 
 def winners_from_totals(
-    totals: DataFrame, movies: DataFrame, min_reviews: int, precision: int
+    totals: DataFrame, members: DataFrame, min_reviews: int, precision: int
 ) -> DataFrame:
-    """The flagship's winners from per-movie (n, total) against the static catalogue."""
+    """The flagship's winners from per-movie (n, total) and movie-genre rows."""
     stats = with_min_support(totals.withColumn("score", F.col("total") / F.col("n")), min_reviews)
-    members = movie_genres(movies, ids=("id", "title"))
     scored = stats.join(members, stats["item_id"] == members["id"], "inner")
     top = top_per_group(scored, ["genre"], "score")
     return top.select("title", "genre", round_half_up("score", precision).alias("avg_rating"))
@@ -234,13 +234,19 @@ def start_top_rated_by_genre(
     precision: int = DEFAULT_PRECISION,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Publish the per-genre winners to `target_dir` after each batch."""
+    """Publish the per-genre winners to `target_dir` after each batch.
+
+    The catalogue is static, so its movie-genre rows are computed once and
+    checkpointed rather than unpivoted again in every batch.
+    """
+    checkpoint_root(movies.sparkSession)
+    members = movie_genres(movies, ids=("id", "title")).checkpoint(eager=True)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # The winners read the batch twice (cut-off and join back); keep it once.
         batch.persist()
         try:
-            winners_from_totals(batch, movies, min_reviews, precision).write.mode(
+            winners_from_totals(batch, members, min_reviews, precision).write.mode(
                 "overwrite"
             ).parquet(target_dir)
         finally:
