@@ -214,6 +214,50 @@ FROM linked
 """
 
 
+def rating_drift_by_movie(ratings: DataFrame) -> DataFrame:
+    """Per movie and UTC month: the month's mean against the movie's overall mean.
+
+    Only non-NULL ratings with a valid time (2000..2099) take part, in both
+    means. drift = avg_rating - overall_avg_rating; a movie whose reception
+    changes shows months of steady positive or negative drift. The overall
+    mean is merged from the monthly sums, so both sides of the join have at
+    most one row per (movie, month) and one per movie.
+    """
+    dated = ratings.where(in_valid_time_range("timestamp")).withColumn(
+        "month", utc_month("timestamp")
+    )
+    monthly = rating_totals(dated, ["item_id", "month"]).where(F.col("n") > 0)
+    overall = merge_totals(monthly, ["item_id"]).select(
+        "item_id", (F.col("total") / F.col("n")).alias("overall_avg_rating")
+    )
+    return (
+        _with_mean(monthly)
+        .join(overall, "item_id")
+        .select(
+            "item_id",
+            "month",
+            "rating_count",
+            "avg_rating",
+            "overall_avg_rating",
+            (F.col("avg_rating") - F.col("overall_avg_rating")).alias("drift"),
+        )
+    )
+
+
+RATING_DRIFT_BY_MOVIE_SQL = f"""
+WITH dated AS (
+  SELECT item_id, {_MONTH_SQL} AS month, rating FROM ratings
+  WHERE rating IS NOT NULL AND {_VALID_TIME_SQL}),
+monthly AS (
+  SELECT item_id, month, count(rating) AS rating_count, avg(rating) AS avg_rating
+  FROM dated GROUP BY 1, 2),
+overall AS (SELECT item_id, avg(rating) AS overall_avg_rating FROM dated GROUP BY 1)
+SELECT m.item_id, m.month, m.rating_count, m.avg_rating, o.overall_avg_rating,
+       m.avg_rating - o.overall_avg_rating AS drift
+FROM monthly m JOIN overall o ON m.item_id = o.item_id
+"""
+
+
 # Per user and user attribute.
 
 
@@ -413,3 +457,7 @@ def run_monthly_rating_activity(spark: SparkSession, tables_dir: str) -> DataFra
 def run_genre_rating_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return genre_rating_trend_by_year(t.ratings, t.movies)
+
+
+def run_rating_drift_by_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rating_drift_by_movie(Tables(spark, tables_dir).ratings)
