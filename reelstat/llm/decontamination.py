@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from reelstat.llm.storage import save_shared
 from reelstat.sources.tables import read_table
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_BYTES = 64 << 20
 
 
@@ -37,7 +37,9 @@ def ascii_lower(text: Column) -> Column:
 
 
 def word_list(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
+    """Words of a text. Splitting takes linear time, unlike `regexp_extract_all`, which copies the text for each match."""
+    line = F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))), BETWEEN_WORDS, " ")
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
