@@ -130,7 +130,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         kinds.append(_each_word(words))
     # Every document has seed 0 besides, which brings its number of words.
     texts = docs.select("doc_id", word_list(F.col("text")).alias("words"))
-    places = texts.select("doc_id", "words", F.explode(F.concat(F.array(F.lit(0).cast("long")), *kinds)).alias("place"))
+    # Exploding a plain column keeps hits and join in one compiled stage, which doesn't copy the words for each seed.
+    # The list is never empty; the outer form only stops Spark from filtering by it, which would compute it twice.
+    texts = texts.select("doc_id", "words", F.concat(F.array(F.lit(0).cast("long")), *kinds).alias("places"))
+    places = texts.select("doc_id", "words", F.explode_outer("places").alias("place"))
     places = places.select("doc_id", "words", F.shiftright("place", 32).alias("place_hash"),
                            F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("at"))
     hits = [_hits(places, seeds.where(F.pmod(F.xxhash64("hash", "before", "after"), F.lit(blocks)) == b)) for b in range(blocks)]
