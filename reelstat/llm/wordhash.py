@@ -72,7 +72,8 @@ class WordBatch:
     """Words of the texts `first` ... `first + len(bounds) - 2` of an Arrow array.
 
     `bounds[i]:bounds[i + 1]` are the words of text i; `starts` and `ends` are their
-    byte positions in `data`, and `text_starts` that of each text's first byte.
+    byte positions in `data`, and `text_starts` that of each text's first byte. `sums`
+    are the prefix sums from which hashes of parts of words follow.
     """
 
     first: int
@@ -82,6 +83,7 @@ class WordBatch:
     hashes: np.ndarray
     data: np.ndarray
     text_starts: np.ndarray
+    sums: np.ndarray
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -128,4 +130,4 @@ class WordHasher:
         ends = np.flatnonzero(stops)
         prefix = self.polynomial.prefix(self.codes[data])
         return WordBatch(first, np.searchsorted(starts, edges), starts, ends,
-                         self.polynomial.slices(prefix, starts, ends), data, edges[:-1])
+                         self.polynomial.slices(prefix, starts, ends), data, edges[:-1], prefix)
