@@ -62,7 +62,9 @@ def top_k_dense(
     the dense rank. The rank filter against a literal lets Spark plan a
     partial `WindowGroupLimit` in every map task before the shuffle, so only
     each task's top-k rows per group cross the network, and the final window
-    sorts those few rows; no group is ever sorted whole.
+    sorts those few rows. Spark does so for k up to
+    `spark.sql.optimizer.windowGroupLimitThreshold`, 1000 unless the session sets
+    more, as `session.create_session` does; beyond it groups are sorted whole.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -1,17 +1,9 @@
-"""Gap-based sessions over a time-ordered event log, without per-key windows.
+"""Gap-based sessions over an event log.
 
-A window partitioned by user would put every event of a user into one task,
-and one user may hold a large share of the log. Instead the events are sorted
-by (key, time) with a range partitioning over all tasks and written to the
-checkpoint folder, which fixes every event's partition and position. Within a
-partition a window ordered by position finds each event's predecessor; the
-An event starts a session when its predecessor has another key or lies more
-than `gap_seconds` before it. Events are summed into per-partition session
-fragments (written to the checkpoint folder as well); a small table with one
-row per partition then settles whether each partition's first fragment starts
-a session or continues the last one of the nearest earlier non-empty
-partition, and numbers sessions by counting starts in earlier partitions. That
-table is broadcast.
+Events are first joined into fragments within one key and UTC day, which holds at
+most 86,400 distinct seconds, so a key with a very long history is spread over its
+days. Only the fragments of a key, a few dozen a day at most for gaps of half an
+hour, then meet in one window that joins those across midnight.
 """
 
 from __future__ import annotations
@@ -21,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.session import checkpoint_root
+_DAY_SECONDS = 86_400
 
 
 def sessions(
@@ -35,71 +27,32 @@ def sessions(
 
     `events` should hold one row per (key, time); times are numbers (seconds).
     """
-    checkpoint_root(events.sparkSession)
-    ordered = (
-        events.orderBy(F.col(key).asc_nulls_first(), F.col(time_col).asc_nulls_first())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn("_part", F.shiftright(F.col("_pos"), 33))
+    rows = events.select(
+        key,
+        F.floor(F.col(time_col) / _DAY_SECONDS).alias("_day"),
+        F.col(time_col).alias("session_start"),
+        F.col(time_col).alias("session_end"),
+        *sum_cols,
     )
-    in_part = Window.partitionBy("_part").orderBy("_pos")
-    prev_key, prev_time = F.lag(key).over(in_part), F.lag(time_col).over(in_part)
-    # Within a partition an event starts a session when the key changes or the
-    # gap is exceeded; the partition's first event is settled below, once the
-    # last event of the partition before it is known.
-    local_start = (
-        prev_time.isNotNull()
-        & (
-            ~F.coalesce(prev_key.eqNullSafe(F.col(key)), F.lit(False))
-            | ((F.col(time_col) - prev_time) > F.lit(gap_seconds))
-        )
-    ).cast("long")
-    flagged = ordered.withColumn("_start", local_start).withColumn(
-        "_local", F.sum("_start").over(in_part.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    fragments = (
-        flagged.groupBy("_part", "_local", key)
+    fragments = _join_close(rows, [key, "_day"], gap_seconds, sum_cols)
+    return _join_close(fragments, [key], gap_seconds, sum_cols)
+
+
+def _join_close(
+    spans: DataFrame, keys: Sequence[str], gap_seconds: int, sum_cols: Sequence[str]
+) -> DataFrame:
+    """Join the spans of the same keys that follow each other within the gap."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start")
+    gap = F.col("session_start") - F.lag("session_end").over(in_order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        spans.withColumn("_new", (F.coalesce(gap, F.lit(0)) > gap_seconds).cast("long"))
+        .withColumn("_number", F.sum("_new").over(so_far))
+        .groupBy(*keys, "_number")
         .agg(
-            F.min(time_col).alias("_from"),
-            F.max(time_col).alias("_to"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
             *[F.sum(c).alias(c) for c in sum_cols],
         )
-        .checkpoint(eager=True)
-    )
-
-    edges = fragments.groupBy("_part").agg(
-        F.max("_local").alias("_local_starts"),
-        F.min_by(F.struct(F.col(key).alias("k"), F.col("_from").alias("t")), "_local").alias(
-            "_head"
-        ),
-        F.max_by(F.struct(F.col(key).alias("k"), F.col("_to").alias("t")), "_local").alias(
-            "_tail"
-        ),
-    )
-    by_part = Window.orderBy("_part")
-    before = F.lag("_tail").over(by_part)
-    head_starts = (
-        before.isNull()
-        | ~F.coalesce(before["k"].eqNullSafe(F.col("_head.k")), F.lit(False))
-        | ((F.col("_head.t") - before["t"]) > F.lit(gap_seconds))
-    ).cast("long")
-    parts = edges.select(
-        "_part", "_local_starts", head_starts.alias("_head_starts")
-    ).select(
-        "_part",
-        "_head_starts",
-        F.coalesce(
-            F.sum(F.col("_local_starts") + F.col("_head_starts")).over(
-                by_part.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = fragments.join(F.broadcast(parts), "_part", "left").withColumn(
-        "_session", F.col("_offset") + F.col("_head_starts") + F.col("_local")
+        .drop("_number")
     )
-    return numbered.groupBy(key, "_session").agg(
-        F.min("_from").alias("session_start"),
-        F.max("_to").alias("session_end"),
-        *[F.sum(c).alias(c) for c in sum_cols],
-    ).drop("_session")

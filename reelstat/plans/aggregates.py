@@ -11,7 +11,7 @@ sums and counts rather than from joined rating rows: the rating log is
 aggregated (with a map-side combine) before any join, so the join inputs are
 one row per key and a popular movie or a prolific user cannot overload a task.
 Where row-level detail must survive the join (a user and a movie together),
-the join splits off the hot keys (`operators.skew.skew_join`).
+adaptive execution splits the hot keys of the join.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from reelstat.functions.columns import (
     utc_year,
 )
 from reelstat.operators.genres import genre_membership
-from reelstat.operators.skew import skew_join
 from reelstat.operators.stats import (
     item_stats,
     mean_of,
@@ -324,12 +323,12 @@ def occupation_genre_affinity(
 ) -> DataFrame:
     """Ratings count and mean for every (occupation, genre) pair.
 
-    Ratings meet the user profiles in a skew-safe join on user_id, then collapse
+    Ratings meet the user profiles on user_id, then collapse
     to (occupation, movie) sums before meeting the genre membership, so the
     second join sees at most one row per occupation and movie.
     """
     rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating")
-    with_occupation = skew_join(rated, _profiles(users, "occupation"), "user_id")
+    with_occupation = rated.join(_profiles(users, "occupation"), "user_id")
     per_occupation_item = rating_totals(with_occupation, ["occupation", "item_id"])
     joined = per_occupation_item.join(_members_by_item(movies), "item_id")
     return _with_mean(merge_totals(joined, ["occupation", "genre"])).select(
@@ -348,14 +347,17 @@ WHERE r.rating IS NOT NULL GROUP BY 1, 2
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and genre: ratings given to the genre's movies and their mean.
 
-    Rating rows meet the genre membership in a skew-safe join on item_id (a
-    popular movie may hold a large share of all ratings), then aggregate
-    per (user, genre) with a map-side combine.
+    Rating rows meet one row per movie with its list of genres and are summed per
+    (user, list); only these sums are multiplied by their genres.
     """
     rated = ratings.where(F.col("rating").isNotNull()).select("user_id", "item_id", "rating")
-    joined = skew_join(rated, _members_by_item(movies), "item_id")
-    return joined.groupBy("user_id", "genre").agg(
-        F.count("rating").alias("rating_count"), F.avg("rating").alias("avg_rating")
+    genres = _members_by_item(movies).groupBy("item_id").agg(
+        F.sort_array(F.collect_list("genre")).alias("genres")
+    )
+    per_list = rating_totals(rated.join(genres, "item_id"), ["user_id", "genres"])
+    exploded = per_list.withColumn("genre", F.explode("genres")).drop("genres")
+    return _with_mean(merge_totals(exploded, ["user_id", "genre"])).select(
+        "user_id", "genre", "rating_count", "avg_rating"
     )
 
 

@@ -18,7 +18,6 @@ from reelstat.operators.genres import (
     movie_genres,
     unpivot_flags,
 )
-from reelstat.operators.skew import skew_join
 from reelstat.operators.stats import rating_totals
 from reelstat.sources.schemas import GENRES
 from reelstat.sources.tables import Tables
@@ -133,18 +132,14 @@ WHERE id NOT IN (SELECT item_id FROM ratings WHERE rating IS NOT NULL)
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings whose item id names no catalogued movie, per unmatched id.
 
-    Rows are first counted per (item, user), then anti-joined to the catalogue
-    ids with a skew-safe join, since a catalogued movie may hold a large share of
-    all ratings.
+    Rows and distinct users are counted per item first, so the anti-join to the
+    catalogue ids sees one row per item.
     """
-    per_item_user = ratings.groupBy("item_id", "user_id").agg(
-        F.count(F.lit(1)).alias("c")
+    per_item = ratings.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("user_id").alias("user_count")
     )
     ids = movies.select(F.col("id").alias("item_id")).distinct()
-    orphans = skew_join(per_item_user, ids, "item_id", how="left_anti")
-    return orphans.groupBy("item_id").agg(
-        F.sum("c").alias("row_count"), F.count(F.lit(1)).alias("user_count")
-    )
+    return per_item.join(ids, "item_id", "left_anti")
 
 
 ORPHAN_RATINGS_SQL = """

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import epoch_to_timestamp, in_valid_time_range
-from reelstat.operators.skew import skew_join
 from reelstat.operators.stats import latest_ratings
 from reelstat.session import checkpoint_root
 from reelstat.sources.schemas import GENRES
+from reelstat.sources import files
 from reelstat.sources.tables import Tables
 
 # Canonical movie ids: a digit 1-9 followed only by digits.
@@ -163,8 +163,8 @@ UNION ALL SELECT 'noncanonical_item_id', count(*) FROM ratings
 def validate_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Every ratings row as stored, with `reason` = the first failed check or NULL.
 
-    The lookups of movie and user ids are skew-safe joins, since one movie or one
-    user may hold a large share of all rating rows.
+    One movie or one user may hold a large share of all rating rows; adaptive
+    execution splits such keys in the two lookups.
     """
     base = ratings.select("user_id", "item_id", "rating", "timestamp")
     known_items = movies.select(F.col("id").alias("item_id")).distinct().withColumn(
@@ -173,8 +173,8 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
     known_users = users.select(F.col("id").alias("user_id")).distinct().withColumn(
         "_known_user", F.lit(True)
     )
-    checked = skew_join(base, known_items, "item_id", how="left")
-    checked = skew_join(checked, known_users, "user_id", how="left")
+    checked = base.join(known_items, "item_id", "left")
+    checked = checked.join(known_users, "user_id", "left")
     rating, ts = F.col("rating"), F.col("timestamp")
     reason = (
         F.when(rating.isNull(), F.lit("null_rating"))
@@ -193,14 +193,19 @@ def quarantine_ratings(
     """Write valid rows and rejected rows (with reason) as two Parquet tables.
 
     Both tables come out of one pass: the validated rows are written once,
-    partitioned by outcome. Returns the paths of the valid and quarantine tables.
+    partitioned by outcome. Returns the paths of the valid and quarantine tables;
+    an outcome without rows leaves an empty table.
     """
     validated = validate_ratings(ratings, movies, users).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     )
     root = output_dir.rstrip("/")
     validated.write.mode("overwrite").partitionBy("outcome").parquet(root)
-    return f"{root}/outcome=valid", f"{root}/outcome=quarantine"
+    tables = f"{root}/outcome=valid", f"{root}/outcome=quarantine"
+    for table in tables:
+        if not files.exists(ratings.sparkSession, table):
+            validated.drop("outcome").limit(0).write.parquet(table)
+    return tables
 
 
 def read_quarantine_outcome(spark: SparkSession, output_dir: str) -> DataFrame:

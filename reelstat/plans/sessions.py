@@ -4,8 +4,7 @@ A session is a run of a user's ratings in which no two consecutive rating
 times lie more than `gap_seconds` (default 30 minutes) apart. Only rows with a
 valid rating time (2000-2099 UTC) take part. Rows are first counted per
 (user, time), so repeated deliveries collapse before the sort, and sessions
-are found by `operators.sessions.sessions`, which never gathers one user's
-events into a single task.
+are found by `operators.sessions.sessions`, which splits a user's history by day.
 """
 
 from __future__ import annotations

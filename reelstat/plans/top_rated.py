@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from reelstat.functions.columns import in_valid_time_range, round_half_up, utc_year
 from reelstat.operators.genres import movie_genres
 from reelstat.operators.ranking import dense_rank_desc, top_k_dense, top_per_group
-from reelstat.operators.skew import skew_join
 from reelstat.operators.stats import item_scores, latest_ratings, with_min_support
 from reelstat.sources.schemas import GENRES
 from reelstat.sources.tables import Tables
@@ -209,12 +208,12 @@ def top_rated_by_genre_per_gender(
 ) -> DataFrame:
     """The flagship computed separately for each user gender value.
 
-    Ratings meet the distinct user rows in a skew-safe join on user_id, since
-    one user may hold many ratings, and are then aggregated per (gender, movie).
+    Ratings meet the distinct user rows on user_id (adaptive execution splits a user
+    with very many ratings) and are then aggregated per (gender, movie).
     """
     profiles = users.distinct().select(F.col("id").alias("user_id"), "gender")
     rated = ratings.select("user_id", "item_id", "rating")
-    joined = skew_join(rated, profiles, "user_id")
+    joined = rated.join(profiles, "user_id")
     stats = with_min_support(item_scores(joined, ["gender", "item_id"]), min_reviews)
     members = movie_genres(movies, ids=("id", "title"))
     scored = stats.join(members, stats["item_id"] == members["id"], "inner")

@@ -7,7 +7,9 @@ interrupted landing and is landed again, replacing it.
 
 A missing dataset is copied line for line by Spark tasks (`text` in, `text`
 out, lines split only at LF), so bytes pass unchanged, invalid UTF-8 and CR
-included, and large files copy in parallel. The copy writes the marker last,
+included, and large files copy in parallel. A file whose quoted fields may hold line
+breaks is copied by one task, so that no record is cut in two. A last line without line
+feed gets one. The copy writes the marker last,
 so a stop part-way leaves a folder that the next run lands again.
 """
 
@@ -21,6 +23,9 @@ from reelstat.sources import files
 
 SUCCESS_MARKER = "_SUCCESS"
 RAW_DATASETS = ("ratings", "movies", "users")
+#: Datasets with quoted fields, which may hold line breaks.
+QUOTED_DATASETS = ("movies",)
+_WHOLE_FILE = str(1 << 62)
 
 
 def is_landed(spark: SparkSession, path: str) -> bool:
@@ -31,8 +36,15 @@ def is_landed(spark: SparkSession, path: str) -> bool:
     )
 
 
-def land_dataset(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one raw dataset, line for line, into `target` (a folder of parts)."""
+def land_dataset(spark: SparkSession, source: str, target: str, quoted: bool = False) -> None:
+    """Copy one raw dataset, line for line, into `target` (a folder of parts).
+
+    With `quoted`, each source file stays in one part.
+    """
+    if quoted:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", _WHOLE_FILE)
+        spark.conf.set("spark.sql.files.openCostInBytes", _WHOLE_FILE)
     lines = spark.read.option("lineSep", "\n").text(source)
     lines.write.mode("overwrite").option("lineSep", "\n").text(target)
 
@@ -50,6 +62,6 @@ def ingest_missing(
         if is_landed(spark, target):
             report.append((name, "skipped"))
         else:
-            land_dataset(spark, source, target)
+            land_dataset(spark, source, target, name in QUOTED_DATASETS)
             report.append((name, "landed"))
     return spark.createDataFrame(report, "dataset string, action string")

@@ -20,12 +20,19 @@ from reelstat.sources import files
 from reelstat.sources.delimited import RESULT_SEP
 
 
+class HiddenPartsError(ValueError):
+    """A part has a name that Spark's readers skip, so its rows would be lost."""
+
+
 class NoPartsError(FileNotFoundError):
     """A result folder is missing or holds no CSV part."""
 
 
 def discover_parts(spark: SparkSession, folder: str) -> list[str]:
-    """Full paths of the `.csv` files directly inside `folder`, sorted by name."""
+    """Full paths of the `.csv` files directly inside `folder`, sorted by name.
+
+    Spark skips files whose names start with `_` or `.`; such a part is an error.
+    """
     if not files.is_dir(spark, folder):
         raise NoPartsError(f"result folder does not exist: {folder}")
     parts = sorted(
@@ -34,12 +41,22 @@ def discover_parts(spark: SparkSession, folder: str) -> list[str]:
     )
     if not parts:
         raise NoPartsError(f"no .csv part file directly inside {folder}")
+    _refuse_hidden([e.path for e in parts])
     return [e.path for e in parts]
 
 
+def _refuse_hidden(parts: Sequence[str]) -> None:
+    hidden = [p for p in parts if p.rsplit("/", 1)[-1].startswith(("_", "."))]
+    if hidden:
+        raise HiddenPartsError(f"Spark skips files with these names, rename them: {hidden}")
+
+
 def _read_parts(spark: SparkSession, parts: Sequence[str], sep: str) -> DataFrame:
+    # Headers are compared as they are written; the caller's session keeps its settings.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
     return (
-        spark.read.format("csv")
+        exact.read.format("csv")
         .option("sep", sep)
         .option("header", "true")
         .option("multiLine", "true")
@@ -54,18 +71,22 @@ def _read_parts(spark: SparkSession, parts: Sequence[str], sep: str) -> DataFram
 def part_row_counts(spark: SparkSession, folder: str, sep: str = RESULT_SEP) -> DataFrame:
     """One row per part of `folder`: file_name and data_rows (records after the header)."""
     parts = discover_parts(spark, folder)
-    names = spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in parts], "file_name string")
+    # Spark reports file names URL-encoded.
+    encoded = [files.hadoop_path(spark, p)[1].toUri().getRawPath().rsplit("/", 1)[-1] for p in parts]
+    names = spark.createDataFrame(
+        [(p.rsplit("/", 1)[-1], e) for p, e in zip(parts, encoded)], "file_name string, encoded string"
+    )
     rows = (
         spark.read.format("csv")
         .option("sep", sep)
         .option("header", "true")
         .option("multiLine", "true")
         .load(parts)
-        .select(F.col("_metadata.file_name").alias("file_name"))
-        .groupBy("file_name")
+        .select(F.col("_metadata.file_name").alias("encoded"))
+        .groupBy("encoded")
         .agg(F.count(F.lit(1)).alias("data_rows"))
     )
-    return names.join(rows, "file_name", "left").select(
+    return names.join(rows, "encoded", "left").select(
         "file_name", F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows")
     )
 
@@ -79,6 +100,7 @@ def consolidate_parts(
     data row equal to the header stays data. Values pass through as text with
     no trimming. An existing file at `destination` is replaced.
     """
+    _refuse_hidden(parts)
     non_empty = [p for p in parts if files.is_file(spark, p) and _length(spark, p) > 0]
     if not non_empty:
         raise NoPartsError(f"no non-empty part among {len(parts)} given parts")

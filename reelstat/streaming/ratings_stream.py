@@ -49,14 +49,16 @@ from reelstat.sources.schemas import RATINGS_SCHEMA
 
 
 def ratings_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The ratings as a stream of Parquet files (timestamp in Unix seconds)."""
-    return (
-        spark.readStream.schema(RATINGS_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    """The ratings as a stream of Parquet files (timestamp in Unix seconds).
+
+    A batch takes all files that have arrived, or `max_files_per_trigger` of them.
+    """
+    reader = spark.readStream.schema(RATINGS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def _writer(df: DataFrame, checkpoint_dir: str, available_now: bool):

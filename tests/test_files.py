@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from reelstat.plans.quality import quarantine_ratings
 from reelstat.sources.delimited import (
     _reader,
     read_delimited_parts,
@@ -17,6 +18,7 @@ from reelstat.sources.delimited import (
 )
 from reelstat.sources.landing import ingest_missing, is_landed
 from reelstat.sources.parts import (
+    HiddenPartsError,
     NoPartsError,
     consolidate_folder,
     consolidate_parts,
@@ -145,8 +147,51 @@ def test_consolidate(spark, tmp_path):
 def test_consolidate_rejects_other_headers(spark, tmp_path):
     a = _write(str(tmp_path / "p" / "a.csv"), b"k|v\n1|2\n")
     b = _write(str(tmp_path / "p" / "b.csv"), b"v|k\n3|4\n")
-    with pytest.raises(Exception):
-        consolidate_parts(spark, [a, b], str(tmp_path / "out.csv"))
+    c = _write(str(tmp_path / "p" / "c.csv"), b"K|v\n3|4\n")
+    for other in (b, c):
+        with pytest.raises(Exception, match="header"):
+            consolidate_parts(spark, [a, other], str(tmp_path / "out.csv"))
+
+
+def test_part_names(spark, tmp_path):
+    folder = tmp_path / "named"
+    for name in ("part 1.csv", "a%20b.csv"):
+        _write(str(folder / name), b"k|v\n1|2\n3|4\n")
+    counts = {r.file_name: r.data_rows for r in part_row_counts(spark, str(folder)).collect()}
+    assert counts == {"part 1.csv": 2, "a%20b.csv": 2}
+    for name in ("_x.csv", ".x.csv"):
+        path = _write(str(tmp_path / f"hidden{name}" / name), b"k|v\n5|6\n")
+        with pytest.raises(HiddenPartsError, match="x.csv"):
+            discover_parts(spark, str(tmp_path / f"hidden{name}"))
+        with pytest.raises(HiddenPartsError):
+            consolidate_parts(spark, [path], str(tmp_path / "out.csv"))
+
+
+def test_quoted_line_breaks_survive(spark, tmp_path):
+    flags = "|0" * 19
+    title = lambda i: "CRLF\r\ntitle" if i == 0 else f"two\nlines {i}"
+    text = "".join(f'{i}|"{title(i)}"||||{flags[1:]}\n' for i in range(3000))
+    source = _write(str(tmp_path / "u.item"), text.encode())
+    name = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(name, "4096")
+    try:
+        ingest_missing(spark, {"movies": source}, str(tmp_path / "zone")).collect()
+    finally:
+        spark.conf.unset(name)
+    for path in (source, str(tmp_path / "zone" / "movies")):
+        rows = read_movies(spark, path).collect()
+        assert {(r.id, r.title, r.western) for r in rows} == {(str(i), title(i), 0) for i in range(3000)}
+        assert len(rows) == 3000
+
+
+def test_quarantine_leaves_both_tables(spark, tmp_path):
+    ratings = spark.createDataFrame(
+        [("u", "m", 3, 1_700_000_000), ("u", "m", None, 1_700_000_000)],
+        "user_id string, item_id string, rating int, timestamp long")
+    ids = [spark.createDataFrame([(i,)], "id string") for i in ("m", "u")]
+    for name, rows, counts in (("good", ratings.where("rating = 3"), [1, 0]), ("bad", ratings.where("rating is null"), [0, 1])):
+        tables = quarantine_ratings(rows, *ids, str(tmp_path / name))
+        assert [spark.read.parquet(t).count() for t in tables] == counts
 
 
 def test_ingest_lands_once(spark, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelstat.operators.genres import genre_pair_counts, movie_genres, unpivot_flags
 from reelstat.operators.ranking import dense_rank_desc, top_k_dense
 from reelstat.operators.sessions import sessions
-from reelstat.operators.skew import skew_join
+from reelstat.session import RECOMMENDED_CONF
 from reelstat.sources.schemas import GENRES, MOVIES_SCHEMA
 from tests.conftest import assert_same_bag
 
@@ -44,6 +44,16 @@ def test_top_k_keeps_ties(spark):
     assert_same_bag([tuple(r) for r in actual.collect()], [tuple(r) for r in expected.collect()])
 
 
+def test_large_k_keeps_its_limit_before_the_shuffle(spark):
+    name = "spark.sql.optimizer.windowGroupLimitThreshold"
+    spark.conf.set(name, RECOMMENDED_CONF[name])
+    try:
+        ranked = top_k_dense(_scored(spark), ["grp"], "score", 2000)
+        assert "WindowGroupLimit" in ranked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(name)
+
+
 def test_global_top_k(spark):
     df = _scored(spark, seed=5)
     scores = sorted({r.score for r in df.collect() if r.score is not None}, reverse=True)[:3]
@@ -52,40 +62,6 @@ def test_global_top_k(spark):
     assert len(actual) == sum(1 for r in df.collect() if r.score in scores)
 
 
-def test_skew_join_equals_plain_join(spark):
-    # One key holds most rows; a null key and a key missing on the right are included.
-    big_rows = [("hot", i) for i in range(300)] + [("k1", 1), ("k2", 2), (None, 3), ("k9", 4)]
-    big = spark.createDataFrame(big_rows, "key string, v int")
-    small = spark.createDataFrame(
-        [("hot", "x"), ("hot", "y"), ("k1", "z"), ("k2", None)], "key string, w string"
-    )
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        expected = big.join(small, "key", how)
-        salted = skew_join(big, small, "key", how=how, buckets=5)
-        split = skew_join(big, small, "key", how=how, rows_per_bucket=40)
-        salted_by_size = skew_join(big, small, "key", how=how, rows_per_bucket=40,
-                                   broadcast_limit=0)
-        for actual in (salted, split, salted_by_size):
-            assert_same_bag(
-                [tuple(r) for r in actual.select(*expected.columns).collect()],
-                [tuple(r) for r in expected.collect()],
-            )
-
-
-def test_hot_key_strategies(spark):
-    # A hot key made of identical copies of one row, as a landing might deliver.
-    big = spark.createDataFrame([("hot", 1)] * 300 + [("k1", 1)], "key string, v int")
-    small = spark.createDataFrame([("hot", "x"), ("k1", "z")], "key string, w string")
-    split = skew_join(big, small, "key", rows_per_bucket=40)
-    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
-    assert split.count() == 301
-    salted = skew_join(big, small, "key", rows_per_bucket=40, broadcast_limit=0)
-    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
-    assert salted.count() == 301
-    plain = skew_join(big, small, "key")
-    assert "_salt" not in plain._jdf.queryExecution().optimizedPlan().toString()
-
-
 def _movies(spark, flag_rows, ids=None):
     rows = []
     for i, flags in enumerate(flag_rows):
@@ -155,3 +131,11 @@ def test_sessions_against_brute_force(spark):
     found = sessions(df, "key", "t", 1800, ["n"])
     actual = [tuple(r) for r in found.select("key", "session_start", "session_end", "n").collect()]
     assert_same_bag(actual, _brute_sessions(events, 1800))
+
+
+def test_session_across_midnight(spark):
+    midnight = 20_000 * 86_400
+    times = [midnight - 1000, midnight - 1, midnight + 1799, midnight + 3600]
+    df = spark.createDataFrame([("u", t, 1) for t in times], "key string, t long, n long")
+    found = sorted(tuple(r) for r in sessions(df, "key", "t", 1800, ["n"]).collect())
+    assert found == [("u", times[0], times[2], 3), ("u", times[3], times[3], 1)]

@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 
 from reelstat.operators.ranking import dense_rank_desc
 from reelstat.operators.sessions import sessions
-from reelstat.operators.skew import skew_join
 from tests.conftest import assert_same_bag
 
 SETTINGS = settings(
@@ -63,22 +62,3 @@ def test_dense_rank_matches_python(spark, rows):
         expected.append((i, g, s, rank))
     actual = dense_rank_desc(df, "grp", "score", "rank", groups_bound=4).collect()
     assert_same_bag([tuple(r) for r in actual], expected)
-
-
-@SETTINGS
-@given(
-    st.lists(keys, min_size=1, max_size=200),
-    st.lists(st.tuples(keys, st.integers(0, 3)), max_size=12),
-    st.sampled_from(["inner", "left", "left_semi", "left_anti"]),
-    st.sampled_from([None, 0]),
-)
-def test_skew_join_matches_plain_join(spark, big_keys, small_rows, how, broadcast_limit):
-    big = spark.createDataFrame([(k, i) for i, k in enumerate(big_keys)], "key string, v int")
-    small = spark.createDataFrame(small_rows, "key string, w int")
-    expected = big.join(small, "key", how)
-    actual = skew_join(big, small, "key", how=how, rows_per_bucket=10,
-                       broadcast_limit=broadcast_limit)
-    assert_same_bag(
-        [tuple(r) for r in actual.select(*expected.columns).collect()],
-        [tuple(r) for r in expected.collect()],
-    )

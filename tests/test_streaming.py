@@ -55,11 +55,11 @@ def test_item_stats_and_winners_survive_restart(spark, data_root, tmp_path):
     movies = spark.read.parquet(f"{data_root}/odd/movies.parquet")
     stats_dir, winners_dir = str(tmp_path / "stats"), str(tmp_path / "winners")
     _stop_then_resume(
-        lambda now: start_item_stats(ratings_stream(spark, source), stats_dir,
+        lambda now: start_item_stats(ratings_stream(spark, source, 1), stats_dir,
                                      str(tmp_path / "ck1"), now)
     )
     _stop_then_resume(
-        lambda now: start_top_rated_by_genre(ratings_stream(spark, source), movies, winners_dir,
+        lambda now: start_top_rated_by_genre(ratings_stream(spark, source, 1), movies, winners_dir,
                                              str(tmp_path / "ck2"), available_now=now)
     )
     assert_same_bag([tuple(r) for r in read_item_stats(spark, stats_dir).collect()],
@@ -76,11 +76,11 @@ def test_monthly_and_landing_survive_restart(spark, data_root, tmp_path):
     table = _source(spark, data_root, source)
     monthly_dir, landed_dir = str(tmp_path / "monthly"), str(tmp_path / "landed")
     _stop_then_resume(
-        lambda now: start_monthly_activity(ratings_stream(spark, source), monthly_dir,
+        lambda now: start_monthly_activity(ratings_stream(spark, source, 1), monthly_dir,
                                            str(tmp_path / "ck1"), now)
     )
     _stop_then_resume(
-        lambda now: start_landing(ratings_stream(spark, source), landed_dir,
+        lambda now: start_landing(ratings_stream(spark, source, 1), landed_dir,
                                   str(tmp_path / "ck2"), now)
     )
     expected_monthly = monthly_rating_activity(table).where("rating_count > 0").select(
