@@ -37,6 +37,8 @@ class Vocabulary(dict):
         super().__init__((base64.b64decode(token), int(rank)) for token, rank in map(bytes.split, ranks_file.splitlines()))
         self.tokens = {rank: token for token, rank in self.items()}
         self.longest = max(map(len, self))
+        #: All beginnings of tokens: the token's id, or -1 where a token only begins so.
+        self.starting = {token[:i]: -1 for token in self for i in range(1, len(token))} | self
         self.pairs: dict[tuple[int | None, int], bool] = {}
         self.edges: dict[int, tuple[list, list]] = {}
 
@@ -75,14 +77,20 @@ class Vocabulary(dict):
             if before is None:
                 known = len(self.merge(self.tokens[token])) == 1
             else:
-                known = self.may_end(None, token) and not any(
-                    self.get(a + b, len(self)) < until_a and self.get(a + b, len(self)) <= until_b
-                    for a, until_a in self.edges_of(before)[1] for b, until_b in self.edges_of(token)[0])
+                known = self.may_end(None, token) and not self._joined(self.edges_of(before)[1], self.edges_of(token)[0])
             if len(self.pairs) >= REMEMBERED:
                 self.pairs.clear()
             self.pairs[before, token] = known
         return known
 
+    def _joined(self, right_edges: list, left_edges: list) -> bool:
+        for a, until_a in right_edges:
+            for b, until_b in left_edges:
+                rank = self.get(a + b)
+                if rank is not None and rank < until_a and rank <= until_b:
+                    return True
+        return False
+
 
 class PrefixTokens:
     """A piece of text with the last token of each of its prefixes."""
@@ -93,8 +101,7 @@ class PrefixTokens:
 
     def append(self, data: bytes) -> None:
         self.data += data
-        for end in range(len(self.last) + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self._extend(len(self.data))
 
     def replace(self, start: int, end: int, data: bytes) -> None:
         """Put `data` in place of the bytes `start:end`."""
@@ -103,22 +110,26 @@ class PrefixTokens:
         self.last, agree = old[:start], 0
         while len(self.last) < len(self.data):
             at = len(self.last)
-            self.last.append(self._last_token(at + 1))
+            self._extend(at + 1)
             agree = agree + 1 if at >= start + len(data) and self.last[at] == old[at - moved] else 0
             if agree == self.vocabulary.longest:
                 self.last += old[at - moved + 1:]
 
-    def _last_token(self, end: int) -> int:
+    def _extend(self, until: int) -> None:
+        """Find the last tokens of the prefixes up to `until` bytes."""
         vocabulary, last, data = self.vocabulary, self.last, self.data
-        get, known = vocabulary.get, vocabulary.pairs.get
-        for start in range(max(0, end - vocabulary.longest), end):
-            token = get(data[start:end])
-            if token is not None:
-                before = last[start - 1] if start else None
-                fits = known((before, token))
-                if fits or fits is None and vocabulary.may_end(before, token):
-                    return token
-        raise ValueError("the vocabulary lacks a single byte")
+        starting, known, old = vocabulary.starting.get, vocabulary.pairs.get, len(last)
+        last += [None] * (until - old)
+        for start in range(max(0, old - vocabulary.longest), until):
+            before = last[start - 1] if start else None
+            for end in range(start + 1, until + 1):
+                token = starting(data[start:end])
+                if token is None:
+                    break
+                if token >= 0 and last[end - 1] is None:
+                    fits = known((before, token))
+                    if fits or fits is None and vocabulary.may_end(before, token):
+                        last[end - 1] = token
 
     def encode(self) -> list[int]:
         ids, end = [], len(self.data)
