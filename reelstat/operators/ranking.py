@@ -89,14 +89,16 @@ def dense_rank_desc(
 ) -> DataFrame:
     """Full dense rank of `score` within `group`, descending, for every row.
 
-    The distinct `(group, score)` pairs are range-partitioned and sorted over
-    all shuffle partitions and written to the checkpoint folder, which fixes
-    each pair's partition and position. A pair's rank is then the number of
+    `scored` is written to the checkpoint folder, since it is read twice. Its
+    distinct `(group, score)` pairs are range-partitioned and sorted over all
+    shuffle partitions and written there, too, which fixes each pair's partition
+    and position. A pair's rank is then the number of
     its group's pairs in earlier partitions plus its position in its own
     partition. The offset table has one row per (partition, group) and is
     broadcast when `groups_bound` states how many groups there can be.
     """
     checkpoint_root(scored.sparkSession)
+    scored = scored.checkpoint(eager=True)
     pairs = scored.select(group, score).distinct()
     ordered = (
         pairs.orderBy(F.col(group).asc_nulls_first(), F.col(score).desc_nulls_last())

@@ -151,6 +151,41 @@ FROM ratings WHERE item_id NOT IN (SELECT id FROM movies) GROUP BY item_id
 # Entry points over a folder of landed tables.
 
 
+def films_catalogued_twice(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Films listed under several movie ids, with the ratings of all of these ids.
+
+    Ids are one film if their titles agree apart from case and white space. Titles
+    that are NULL or white space only form no film.
+    """
+    title = F.btrim(F.regexp_replace(F.lower("title"), "[ \\t\\r\\n]+", " "))
+    films = (
+        movies.select(title.alias("title"), "id")
+        .where("title != ''")
+        .groupBy("title")
+        .agg(F.array_sort(F.collect_set("id")).alias("item_ids"))
+        .where(F.size("item_ids") > 1)
+    )
+    ids = films.select("title", "item_ids", F.explode("item_ids").alias("item_id"))
+    return (
+        ids.join(rating_totals(ratings, ["item_id"]), "item_id", "left")
+        .groupBy("title")
+        .agg(F.first("item_ids").alias("item_ids"), F.coalesce(F.sum("n"), F.lit(0)).alias("rating_count"),
+             (F.sum("total") / F.sum("n")).alias("avg_rating"))
+    )
+
+
+FILMS_CATALOGUED_TWICE_SQL = r"""
+WITH named AS (
+  SELECT DISTINCT trim(regexp_replace(lower(title), '[ \t\r\n]+', ' ', 'g')) AS title, id FROM movies),
+films AS (
+  SELECT title, list(id ORDER BY id) AS item_ids FROM named WHERE title != ''
+  GROUP BY title HAVING count(*) > 1)
+SELECT f.title, f.item_ids, count(r.rating) AS rating_count, avg(r.rating) AS avg_rating
+FROM films f JOIN named n ON f.title = n.title LEFT JOIN ratings r ON r.item_id = n.id
+GROUP BY f.title, f.item_ids
+"""
+
+
 def run_movie_genre_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movie_genre_flags(Tables(spark, tables_dir).movies)
 
@@ -181,3 +216,8 @@ def run_unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return orphan_ratings(t.ratings, t.movies)
+
+
+def run_films_catalogued_twice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return films_catalogued_twice(t.movies, t.ratings)

@@ -56,12 +56,6 @@ def _rows_without_match(
     return per_key.join(ids, key, "left_anti").agg(F.sum("c").alias(check))
 
 
-def _copies_beyond_first(df: DataFrame, check: str) -> DataFrame:
-    """Rows minus distinct rows, NULL equal to NULL."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-    return groups.agg(F.sum(F.col("c") - 1).alias(check))
-
-
 # Ratings.
 
 
@@ -120,21 +114,26 @@ GROUP BY user_id, item_id
 def ratings_quality_report(
     ratings: DataFrame, movies: DataFrame, users: DataFrame
 ) -> DataFrame:
-    """Counts of each ratings defect; all nine checks, always."""
-    rating, ts = F.col("rating"), F.col("timestamp")
-    row_checks = ratings.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        _count_if(rating.isNull()).alias("null_rating"),
-        _count_if(rating.isNotNull() & ~rating.between(1, 5)).alias("rating_out_of_range"),
-        _count_if(ts.isNull()).alias("null_timestamp"),
-        _count_if(ts.isNotNull() & ~in_valid_time_range(ts)).alias("timestamp_out_of_range"),
-        _count_if(~F.col("item_id").rlike(CANONICAL_ID_PATTERN)).alias("noncanonical_item_id"),
+    """Counts of each ratings defect; all nine checks, always.
+
+    Equal rows are counted first; row checks and repeats both come from these counts.
+    """
+    rating, ts, copies = F.col("rating"), F.col("timestamp"), F.col("copies")
+    rows_if = lambda cond: F.sum(F.when(cond, copies))
+    distinct_rows = ratings.groupBy("user_id", "item_id", "rating", "timestamp").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    row_checks = distinct_rows.agg(
+        F.sum(copies).alias("total_rows"),
+        rows_if(rating.isNull()).alias("null_rating"),
+        rows_if(~rating.between(1, 5)).alias("rating_out_of_range"),
+        rows_if(ts.isNull()).alias("null_timestamp"),
+        rows_if(ts.isNotNull() & ~in_valid_time_range(ts)).alias("timestamp_out_of_range"),
+        F.sum(copies - 1).alias("duplicate_rows"),
+        rows_if(~F.col("item_id").rlike(CANONICAL_ID_PATTERN)).alias("noncanonical_item_id"),
     )
     return _report(
         row_checks,
-        _copies_beyond_first(
-            ratings.select("user_id", "item_id", "rating", "timestamp"), "duplicate_rows"
-        ),
         _rows_without_match(ratings, "item_id", movies, "id", "unknown_item"),
         _rows_without_match(ratings, "user_id", users, "id", "unknown_user"),
     )

@@ -14,7 +14,10 @@ restart from the checkpoint neither loses nor double-counts rows:
   batches it covers. The cost of a batch follows the batch, not the catalogue.
 * `start_top_rated_by_genre` and `start_monthly_activity` publish their
   complete current result after each micro-batch: the winners need every
-  movie's current mean, and the monthly table holds at most 1,200 rows.
+  movie's current mean, and the monthly table holds at most 1,200 rows. Each
+  result has its own folder `batch_id=N`, and `read_published` reads the newest
+  complete one, so readers never meet a table that is being replaced. Older
+  folders are left to the retention policy of the table's owner.
 
 A batch that is replayed after a stop rewrites the same folder with the same
 rows, so publishing is idempotent.
@@ -68,11 +71,9 @@ def _writer(df: DataFrame, checkpoint_dir: str, available_now: bool):
     return writer
 
 
-def _publisher(target_dir: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target_dir)
-
-    return publish
+def _publish(result: DataFrame, target_dir: str, batch_id: int) -> None:
+    """Write a batch's result to a folder of its own; readers see it once it is complete."""
+    result.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/batch_id={batch_id}")
 
 
 # Landing.
@@ -119,15 +120,10 @@ def start_item_stats(
     The current table is read with `read_item_stats(spark, target_dir)`.
     """
     stats = item_stats_from_totals(item_totals_stream(stream))
-    root = target_dir.rstrip("/")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
     return (
         _writer(stats, checkpoint_dir, available_now)
         .outputMode("update")
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, batch_id: _publish(batch, target_dir, batch_id))
         .start()
     )
 
@@ -248,9 +244,8 @@ def start_top_rated_by_genre(
         # The winners read the batch twice (cut-off and join back); keep it once.
         batch.persist()
         try:
-            winners_from_totals(batch, members, min_reviews, precision).write.mode(
-                "overwrite"
-            ).parquet(target_dir)
+            winners = winners_from_totals(batch, members, min_reviews, precision)
+            _publish(winners, target_dir, batch_id)
         finally:
             batch.unpersist()
 
@@ -280,10 +275,14 @@ def start_monthly_activity(
     return (
         _writer(monthly_stream(stream), checkpoint_dir, available_now)
         .outputMode("complete")
-        .foreachBatch(_publisher(target_dir))
+        .foreachBatch(lambda batch, batch_id: _publish(batch, target_dir, batch_id))
         .start()
     )
 
 
 def read_published(spark: SparkSession, target_dir: str) -> DataFrame:
-    return spark.read.parquet(target_dir)
+    """The result of the newest batch that was written completely."""
+    batches = _batch_ids(spark, target_dir, "batch_id=")
+    if not batches:
+        raise FileNotFoundError(f"no complete result in {target_dir}")
+    return spark.read.parquet(f"{target_dir.rstrip('/')}/batch_id={batches[-1]}")

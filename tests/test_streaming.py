@@ -114,3 +114,15 @@ def test_compacted_item_stats_match_batch(spark, data_root, tmp_path):
     both = table.unionByName(extra)
     assert_same_bag([tuple(r) for r in read_item_stats(spark, stats_dir).collect()],
                     [tuple(r) for r in item_stats(both).collect()])
+
+
+def test_readers_keep_the_last_complete_result(spark, data_root, tmp_path):
+    source, target = str(tmp_path / "source"), tmp_path / "monthly"
+    _source(spark, data_root, source)
+    start_monthly_activity(ratings_stream(spark, source), str(target), str(tmp_path / "ck"), True).awaitTermination(300)
+    before = [tuple(r) for r in read_published(spark, str(target)).collect()]
+    # A publish that stopped half-way: rows are there, the completion marker is not.
+    spark.range(3).write.parquet(str(target / "batch_id=7"))
+    (target / "batch_id=7" / "_SUCCESS").unlink()
+    assert before
+    assert_same_bag([tuple(r) for r in read_published(spark, str(target)).collect()], before)
