@@ -8,6 +8,9 @@ shard; the best of all shards are ranked by their exact inner product.
 
 One more coordinate makes all vectors of a shard equally long. Then the nearest
 points are those with the largest inner product.
+
+Equal vectors of a shard are one point with several ids. As points of their own, they
+would make each other superfluous as neighbours, and searches would miss most of them.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ RELAXATION = 1.44
 #: Points that a search expands at once, and searches that advance together.
 _EXPAND, _TOGETHER = 4, 256
 
-_INDEX = "shard int, dims int, ids binary, vectors binary, graph binary"
+_INDEX = "shard int, dims int, ids binary, copies binary, vectors binary, graph binary"
 
 
 def usable(vector: F.Column) -> F.Column:
@@ -138,8 +141,9 @@ def build_graph(points: np.ndarray) -> np.ndarray:
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
-    """One row per shard of `vectors` (vec_id, embedding): its ids, vectors and graph.
+    """One row per shard of `vectors` (vec_id, embedding): its distinct vectors and their graph.
 
+    `ids` holds the ids of each vector in turn, smallest first, and `copies` their numbers.
     Unusable vectors are left out. Vectors of different lengths never share a shard.
     """
     vectors = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
@@ -148,10 +152,15 @@ def build_index(vectors: DataFrame) -> DataFrame:
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("vec_id")
-        raw = np.stack(shard["embedding"].to_numpy()).astype(np.float32)
+        # Adding 0 makes -0 equal to 0 in its bytes, too.
+        raw = np.stack(shard["embedding"].to_numpy()).astype(np.float32) + np.float32(0)
+        point, _ = pd.factorize(pd.Series([vector.tobytes() for vector in raw], dtype=object))
+        by_point, copies = np.argsort(point, kind="stable"), np.bincount(point).astype(np.int32)
+        raw = raw[by_point[np.cumsum(copies) - copies]]
         graph = build_graph(_lengthened(raw)).astype(np.int32)
         return pd.DataFrame({"shard": [shard["shard"].iloc[0]], "dims": [raw.shape[1]], "graph": [graph.tobytes()],
-                             "ids": [shard["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [raw.tobytes()]})
+                             "ids": [shard["vec_id"].to_numpy(np.int64)[by_point].tobytes()],
+                             "copies": [copies.tobytes()], "vectors": [raw.tobytes()]})
 
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
     return save_shared(dealt.groupBy("shard", "dims").applyInPandas(build, _INDEX), "vector-index")
@@ -175,9 +184,10 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for pair in frame.itertuples():
-                ids = np.frombuffer(pair.ids, np.int64)
-                raw = np.frombuffer(pair.vectors, np.float32).reshape(len(ids), -1)
-                graph = np.frombuffer(pair.graph, np.int32).reshape(len(ids), -1).astype(np.int64)
+                ids, copies = np.frombuffer(pair.ids, np.int64), np.frombuffer(pair.copies, np.int32)
+                first, copy = np.cumsum(copies) - copies, np.arange(min(k + 1, copies.max()))
+                raw = np.frombuffer(pair.vectors, np.float32).reshape(len(copies), -1)
+                graph = np.frombuffer(pair.graph, np.int32).reshape(len(copies), -1).astype(np.int64)
                 points, exact = _lengthened(raw), raw.astype(np.float64)
                 own = np.array([q["vec_id"] for q in pair.queries], dtype=np.int64)
                 wanted = np.stack([q["embedding"] for q in pair.queries]).astype(np.float64)
@@ -185,14 +195,21 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                     some = wanted[i:i + _TOGETHER]
                     found, far = search(points, graph, np.column_stack([some, np.zeros(len(some))]).astype(np.float32), max(SEARCH_BEAM, 2 * k))
                     score = np.einsum("qbd,qd->qb", exact[found], some)
-                    score[np.isinf(far) | (ids[found] == own[i:i + _TOGETHER, None])] = -np.inf
-                    best = np.lexsort((ids[found], -score), axis=1)[:, :k]
+                    score[np.isinf(far)] = -np.inf
+                    # Besides the query itself, the k best are among the k + 1 smallest ids of the k + 1 best vectors.
                     row = np.arange(len(some))[:, None]
+                    best = np.lexsort((ids[first[found]], -score), axis=1)[:, :k + 1]
+                    found, score = found[row, best][:, :, None], score[row, best][:, :, None]
+                    there = copy < copies[found]
+                    near = ids[np.where(there, first[found] + copy, 0)]
+                    score = np.where(there & (near != own[i:i + _TOGETHER, None, None]), score, -np.inf).reshape(len(some), -1)
+                    near = near.reshape(len(some), -1)
+                    best = np.lexsort((near, -score), axis=1)[:, :k]
                     out = pd.DataFrame({"query_id": np.repeat(own[i:i + _TOGETHER], best.shape[1]),
-                                        "vec_id": ids[found][row, best].ravel(), "score": score[row, best].ravel()})
+                                        "vec_id": near[row, best].ravel(), "score": score[row, best].ravel()})
                     yield out[np.isfinite(out["score"])]
 
-    found = pairs.select("ids", "vectors", "graph", "queries").mapInPandas(find, "query_id long, vec_id long, score double")
+    found = pairs.select("ids", "copies", "vectors", "graph", "queries").mapInPandas(find, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

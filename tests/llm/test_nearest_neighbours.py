@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reelstat.llm.nearest_neighbours import build_index, nearest, run_nearest_vectors
 from reelstat.sources.tables import read_table
@@ -38,6 +39,22 @@ def test_vectors_of_any_length_in_many_shards(spark):
     assert share > 0.9 and queries == 50
 
 
+def test_copies_of_a_vector_are_all_found(spark):
+    rng = np.random.default_rng(3)
+    for rows in (4000, 9000):
+        # Whole numbers keep scores exact. No vector is longer than the copies, so they find each other first.
+        data = rng.integers(-9, 10, (rows, 16)).astype(np.float64)
+        copies = np.sort(rng.choice(rows, 60, replace=False))
+        data[copies] = rng.choice([-9, 9], 16)
+        df = spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<float>")
+        index = build_index(df)
+        for k in (20, 70):
+            found = nearest(index, df.where(F.col("vec_id").isin(copies.tolist())), k).collect()
+            for query in copies:
+                got = [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == query]
+                assert len(got) == k and got[:59] == copies[copies != query].tolist()[:k]
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, [nan, 1.0]), (6, [inf, 1.0]),
