@@ -35,7 +35,6 @@ from reelstat.sources.tables import read_table
 
 #: Words of an anchor.
 ANCHOR_WORDS = 8
-_LOW = U64(0xFFFFFF)
 
 _RUNS = "anchor long, content long, doc_id long, start int, n int, repeat boolean"
 _WINDOWS = "content long, doc_id long, start int, repeat boolean"
@@ -139,12 +138,14 @@ def _runs_of(hasher: WordHasher, words: WordBatch, ids: np.ndarray, size: int) -
     prefix = hasher.polynomial.prefix(words.hashes)
     at = np.arange(count)
     grams = hasher.polynomial.slices(prefix, at, at + ANCHOR_WORDS)
-    # The position in the low bits makes the first of equal grams the smallest.
-    least, width, span = (grams & ~_LOW) | at.astype(U64), 1, size - ANCHOR_WORDS + 1
+    # Smallest gram of each window and its position; the first of equal grams wins.
+    least, width, span = grams, 1, size - ANCHOR_WORDS + 1
     while width < span:
         step = min(width, span - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    anchors = (least[starts] & _LOW).astype(np.int64)
+        later = least[step:] < least[:-step]
+        at = np.where(later, at[step:], at[:-step])
+        least, width = np.where(later, least[step:], least[:-step]), width + step
+    anchors = at[starts]
     new = np.ones(len(starts), dtype=bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
     first = np.flatnonzero(new)
