@@ -151,10 +151,14 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """`docs` without the documents that hold a benchmark window; rows without id stay."""
-    bad = find_contamination(docs, benchmark, window_words).where("n_hit > 0").select(F.col("doc_id").alias("bad_id"))
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    return rows.join(bad, F.col("id") == F.col("bad_id"), "left_anti").select("row.*")
+    """`docs` without the rows whose text holds a benchmark window.
+
+    Texts are told apart by their digests, so ids may be missing or shared.
+    """
+    rows = docs.select(F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    texts = rows.select(F.col("digest").alias("doc_id"), "row.text")
+    bad = find_contamination(texts, benchmark, window_words).where("n_hit > 0").select(F.col("doc_id").alias("bad"))
+    return rows.join(bad, F.col("digest") == F.col("bad"), "left_anti").select("row.*")
 
 
 def run_benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

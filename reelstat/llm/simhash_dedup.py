@@ -95,14 +95,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """One document of each group: that with the smallest id, in all of its columns.
+    """One row of each group: that with the smallest id, in all of its columns.
 
-    Rows without id are kept. If rows share an id and it is kept, all of them are.
+    A row without id is kept only if its whole group has none. Of rows that share the
+    smallest id, one is kept.
     """
-    kept = (near_duplicate_groups(docs, shingle_words, max_bits)
-            .where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct())
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    return rows.join(kept, F.col("id") == F.col("kept_id"), "left").where("id is null or kept_id is not null").select("row.*")
+    # Saved with the rows, a key stays the same however often they are read.
+    rows = save_shared(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, max_bits)
+    ids = rows.select("key", F.col("row.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key")).alias("first")
+    kept = groups.join(ids, F.col("doc_id") == F.col("key")).groupBy("component_id").agg(first).select("first.key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:

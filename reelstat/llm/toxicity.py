@@ -118,6 +118,10 @@ class ToxicityModel:
         offending = np.bincount(text, np.where(marginals >= 0.5, marginals, 0), minlength=len(most))
         return np.stack([np.ones(len(most)), most, np.log1p(offending)], axis=1)
 
+    def scores(self, words: WordBatch, marginals: np.ndarray) -> np.ndarray:
+        """For each text the probability that it is toxic."""
+        return 1 / (1 + np.exp(-np.clip(self.evidence(words, marginals) @ self.curve, -30, 30)))
+
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Fit a model on `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
@@ -238,7 +242,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             for words in hasher.batches(batch["text"]):
                 marginals = model.marginals(words, hasher)
-                scores = 1 / (1 + np.exp(-np.clip(model.evidence(words, marginals) @ model.curve, -30, 30)))
+                scores = model.scores(words, marginals)
                 bad = np.flatnonzero(marginals >= 0.5)
                 offsets = np.searchsorted(bad, words.bounds)
                 shift = words.text_starts[np.searchsorted(words.bounds, bad, side="right") - 1]
@@ -252,10 +256,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.3) -> DataFrame:
-    """`docs` without the documents that score `limit` or more; rows without id stay."""
-    bad = score_toxicity(docs, model).where(F.col("score") >= limit).select(F.col("doc_id").alias("bad_id"))
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    return rows.join(bad, F.col("id") == F.col("bad_id"), "left_anti").select("row.*")
+    """`docs` without the rows whose text scores `limit` or more."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(_BETWEEN_WORDS, fold_case=True)
+        for batch in batches:
+            scores = [model.scores(words, model.marginals(words, hasher)) for words in hasher.batches(batch["text"])]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def held_out(doc_id: F.Column) -> F.Column:

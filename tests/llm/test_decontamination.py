@@ -69,11 +69,11 @@ def test_documents_table(spark, data_root):
 
 def test_odd_rows(spark):
     item = " ".join(f"b{i}" for i in range(12))
-    docs = spark.createDataFrame([(None, item, "x"), (1, f"see {item}", "y"), (1, "short", "y"), (2, None, "z")], "doc_id long, text string, words string")
+    docs = spark.createDataFrame([(None, item, "x"), (1, f"see {item}", "y"), (1, "short", "w"), (2, None, "z")], "doc_id long, text string, words string")
     benchmark = spark.createDataFrame([(None, item), (7, item), (7, item), (8, "")], "item_id long, text string")
     found = {r.doc_id: tuple(r)[1:] for r in find_contamination(docs, benchmark).collect()}
     assert found == {None: (12, 12, [7]), 1: (13, 12, [7]), 2: (0, 0, [])}
-    assert sorted(r.words for r in drop_contaminated(docs, benchmark).collect()) == ["x", "z"]
+    assert sorted(r.words for r in drop_contaminated(docs, benchmark).collect()) == ["w", "z"]
     assert {r.n_hit for r in find_contamination(docs, benchmark.limit(0)).collect()} == {0}
     assert find_contamination(docs.limit(0), benchmark).collect() == []
 

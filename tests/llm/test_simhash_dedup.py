@@ -71,7 +71,8 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
     groups = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
     assert groups == {None: None, 3: 1, 1: 1, 7: 5, 5: 5, 9: 9}
-    kept = drop_near_duplicates(docs)
+    unnamed = spark.createDataFrame([(None, "x", "g"), (None, "only text", "a")], docs.schema)
+    kept = drop_near_duplicates(docs.unionByName(unnamed))
     assert kept.columns == docs.columns
-    assert sorted(r.component_id for r in kept.collect()) == ["a", "c", "e", "f", "f"]
+    assert sorted(r.component_id for r in kept.collect()) == ["a", "c", "e", "f"]
     assert near_duplicate_groups(docs.limit(0)).collect() == []

@@ -45,7 +45,7 @@ def test_spans_and_odd_rows(spark):
     found = score_toxicity(extra, model).collect()
     assert [[tuple(s) for s in r.spans] for r in found] == [[(3, 12)], [], [], [(0, 9)], [], []]
     assert [r.score >= 0.3 for r in found] == [True, False, False, True, False, False]
-    assert sorted(str(r.doc_id) for r in drop_toxic(extra, model).collect()) == ["2", "3", "4", "4", "None"]
+    assert sorted(str(r.doc_id) for r in drop_toxic(extra, model).collect()) == ["2", "3", "4", "4"]
     assert score_toxicity(extra.limit(0), model).collect() == []
     blank = fit_toxicity(docs, labels.limit(0))
     assert len({r.score for r in score_toxicity(extra, blank).collect()}) == 1
