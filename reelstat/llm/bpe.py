@@ -26,8 +26,10 @@ from reelstat.sources.tables import read_table
 
 #: Splits a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pieces and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+#: Token pairs, and bytes of pieces, that a worker remembers before it starts afresh.
+REMEMBERED_PAIRS, REMEMBERED_BYTES = 600_000, 160 << 20
+#: What a remembered piece takes besides its own bytes and those of its ids.
+_PIECE_OVERHEAD = 180
 
 
 class Vocabulary(dict):
@@ -78,7 +80,7 @@ class Vocabulary(dict):
                 known = len(self.merge(self.tokens[token])) == 1
             else:
                 known = self.may_end(None, token) and not self._joined(self.edges_of(before)[1], self.edges_of(token)[0])
-            if len(self.pairs) >= REMEMBERED:
+            if len(self.pairs) >= REMEMBERED_PAIRS:
                 self.pairs.clear()
             self.pairs[before, token] = known
         return known
@@ -144,16 +146,19 @@ class PieceCache(dict):
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
-        self.vocabulary = vocabulary
+        self.vocabulary, self.held = vocabulary, 0
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         data = piece.encode()
         # A piece that is in the vocabulary is one token, also where merging would not reach it.
         whole = self.vocabulary.get(data)
         ids = [whole] if whole is not None else PrefixTokens(self.vocabulary, data).encode()
-        self[piece] = out = np.array(ids, dtype="<i4").tobytes()
+        out = np.array(ids, dtype="<i4").tobytes()
+        self.held += len(data) + len(out) + _PIECE_OVERHEAD
+        if self.held > REMEMBERED_BYTES:
+            self.clear()
+            self.held = 0
+        self[piece] = out
         return out
 
 
@@ -162,49 +167,76 @@ def _pieces(ranks_file: bytes) -> PieceCache:
     return PieceCache(Vocabulary(ranks_file))
 
 
+_TOKENS, _DECODED = T.StructField("tokens", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.BinaryType())
+
+
+def _with_field(schema: T.StructType, field: T.StructField) -> T.StructType:
+    return T.StructType([*(f for f in schema if f.name != field.name), field])
+
+
+def _replaced(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    names = [n for n in batch.schema.names if n != name]
+    return pa.RecordBatch.from_arrays([*(batch[n] for n in names), values], [*names, name])
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: bytes) -> Iterator[pa.RecordBatch]:
+    ids_of, split = _pieces(ranks_file).__getitem__, regex.compile(SPLIT_PATTERN).findall
+    for batch in batches:
+        for part in _slices(batch):
+            ids = [b"".join(map(ids_of, split(text.as_py() or ""))) for text in part["text"]]
+            offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+            yield _replaced(part, "tokens", pa.ListArray.from_arrays(
+                pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))))
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks_file: bytes) -> Iterator[pa.RecordBatch]:
+    bytes_of = _pieces(ranks_file).vocabulary.tokens.__getitem__
+    for batch in batches:
+        for part in _slices(batch):
+            decoded = [b"".join(map(bytes_of, i.values.to_numpy().tolist())) if i.is_valid else b"" for i in part["tokens"]]
+            yield _replaced(part, "decoded", pa.array(decoded, pa.binary()))
+
+
+def _slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, rows) for i in range(0, len(batch), rows))
+
+
 def encode_texts(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """`docs` with the column `tokens` (list of ids of the whole `text`), which replaces any such column.
 
     `ranks_file` is the content of a .tiktoken file. Special tokens are ordinary
     text. A null or empty text has no tokens.
     """
-    out = T.StructType([*(f for f in docs.schema if f.name != "tokens"), T.StructField("tokens", T.ArrayType(T.IntegerType()))])
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, split = _pieces(ranks_file).__getitem__, regex.compile(SPLIT_PATTERN).findall
-        for batch in batches:
-            for part in _slices(batch, 500):
-                ids = [b"".join(map(ids_of, split(text.as_py() or ""))) for text in part["text"]]
-                offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
-                yield pa.RecordBatch.from_arrays([*(part[n] for n in out.names[:-1]), tokens], out.names)
-
-    return docs.mapInArrow(encode, out)
+    return docs.mapInArrow(lambda batches: _encoded(batches, ranks_file), _with_field(docs.schema, _TOKENS))
 
 
 def decode_tokens(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """`docs` with the column `decoded`, the bytes of its `tokens`; a null list has none."""
-    out = T.StructType([*(f for f in docs.schema if f.name != "decoded"), T.StructField("decoded", T.BinaryType())])
+    return docs.mapInArrow(lambda batches: _decoded(batches, ranks_file), _with_field(docs.schema, _DECODED))
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = _pieces(ranks_file).vocabulary.tokens.__getitem__
-        for batch in batches:
-            for part in _slices(batch, 500):
-                lists = part["tokens"]
-                decoded = [b"".join(map(bytes_of, i.values.to_numpy().tolist())) if i.is_valid else b"" for i in lists]
-                yield pa.RecordBatch.from_arrays([*(part[n] for n in out.names[:-1]), pa.array(decoded, pa.binary())], out.names)
 
-    return docs.mapInArrow(decode, out)
+def encode_and_decode(docs: DataFrame, ranks_file: bytes) -> DataFrame:
+    """`docs` with `tokens` and `decoded`, in one step whose workers hold the vocabulary once."""
+    schema = _with_field(_with_field(docs.schema, _TOKENS), _DECODED)
+    return docs.mapInArrow(lambda batches: _decoded(_encoded(batches, ranks_file), ranks_file), schema)
 
 
-def _slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(i, rows) for i in range(0, len(batch), rows))
+def encode_checked(docs: DataFrame, ranks_file: bytes) -> DataFrame:
+    """`encode_texts`, but the job fails if the tokens of a text don't decode to it."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _decoded(_encoded(batches, ranks_file), ranks_file):
+            texts = batch["text"].fill_null("").cast(pa.binary())
+            if not batch["decoded"].equals(texts):
+                raise ValueError("tokens don't decode to their text")
+            yield batch.drop_columns(["decoded"])
+
+    return docs.drop("decoded").mapInArrow(check, _with_field(docs.drop("decoded").schema, _TOKENS))
 
 
 def token_digests(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of the decoded bytes."""
-    decoded = decode_tokens(encode_texts(docs.select("doc_id", "text"), ranks_file).drop("text"), ranks_file)
-    return decoded.select(
+    return encode_and_decode(docs.select("doc_id", "text"), ranks_file).select(
         "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -217,4 +249,5 @@ def read_ranks(folder: str | None = None) -> bytes:
 
 
 def run_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the tokens of all documents, and of the texts that they decode to."""
     return token_digests(read_table(spark, tables_dir, "documents"), read_ranks())

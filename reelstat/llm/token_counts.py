@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstat.llm.bpe import REMEMBERED, SPLIT_PATTERN
+from reelstat.llm.bpe import SPLIT_PATTERN
 from reelstat.sources.tables import read_table
 
+#: Distinct pre-tokens that a worker remembers before it starts afresh.
+REMEMBERED = 800_000
+
 
 class TokenCounter(dict):
     """Tokens of pre-tokens; counts whole texts for one byte-level tokenizer."""
@@ -80,4 +83,5 @@ def read_tokenizer(folder: str | None = None) -> str:
 
 
 def run_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts of all documents, and which of them are too long for a context of 512 tokens."""
     return count_tokens(read_table(spark, tables_dir, "documents"), read_tokenizer())

@@ -6,9 +6,10 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstat.llm.bpe import SPLIT_PATTERN, PrefixTokens, Vocabulary, decode_tokens, encode_texts, read_ranks, run_token_digests
+from reelstat.llm.bpe import SPLIT_PATTERN, PieceCache, PrefixTokens, Vocabulary, decode_tokens, encode_checked, encode_texts, read_ranks, run_token_digests
 from reelstat.llm.token_counts import count_tokens, read_tokenizer, run_token_counts
 from reelstat.sources.tables import read_table
 
@@ -37,6 +38,18 @@ def test_round_trip_of_odd_texts(spark, library):
     for r in decode_tokens(encode_texts(docs, read_ranks()), read_ranks()).collect():
         assert r.tokens == library.encode_ordinary(r.text or "") and bytes(r.decoded).decode() == (r.text or "")
     assert encode_texts(docs.limit(0), read_ranks()).collect() == []
+    checked = encode_checked(docs.withColumn("decoded", F.lit(1)), read_ranks())
+    assert checked.columns == ["doc_id", "text", "tokens"]
+    assert sorted(checked.collect()) == sorted(encode_texts(docs, read_ranks()).collect())
+
+
+def test_little_memory_changes_nothing(monkeypatch):
+    text = " ".join(f"word{i % 70}" for i in range(500))
+    pieces = PieceCache(Vocabulary(read_ranks()))
+    ids = [pieces[piece] for piece in text.split()]
+    monkeypatch.setattr("reelstat.llm.bpe.REMEMBERED_BYTES", 2000)
+    small = PieceCache(pieces.vocabulary)
+    assert [small[piece] for piece in text.split()] == ids and len(small) < 12
 
 
 def test_appends_and_edits_give_the_encoding_of_the_whole():
