@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.bpe import decode_tokens, encode_texts, read_ranks
+from reelstat.llm.bpe import encode_checked, read_ranks
 from reelstat.llm.decontamination import drop_contaminated
 from reelstat.llm.simhash_dedup import drop_near_duplicates
 from reelstat.llm.storage import save_shared
@@ -44,11 +44,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's tokens, after checking that they decode to the text."""
-    ranks = read_ranks()
-    decoded = decode_tokens(encode_texts(docs, ranks), ranks)
-    same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "utf-8")
-    checked = F.when(same, F.col("tokens")).otherwise(F.raise_error(F.lit("tokens don't decode to their text")))
-    return decoded.withColumn("tokens", checked).drop("decoded")
+    return encode_checked(docs, read_ranks())
 
 
 STAGES = [
