@@ -15,7 +15,10 @@ compared instead of windows:
    which extends a match to its exact first and last word.
 
 Each map task sends one row for all copies of a run that it sees, so a passage that
-stands in a third of all documents is a few rows in the shuffle. Texts are compared
+stands in a third of all documents is a few rows in the shuffle. Where it sees an
+anchor in many different texts, it knows that their windows have to be compared singly
+and sends only two of them to meet others at the anchor. So an anchor that stands in a
+third of all documents gets a few rows from each task, too. Texts are compared
 by 64-bit hashes of their anchor and of their words together.
 """
 
@@ -35,8 +38,10 @@ from reelstat.sources.tables import read_table
 
 #: Words of an anchor.
 ANCHOR_WORDS = 8
+#: Different texts around an anchor that a batch of documents sends to it.
+_TEXTS_AT_ANCHOR = 2
 
-_RUNS = "anchor long, content long, doc_id long, start int, n int, repeat boolean"
+_RUNS = "anchor long, content long, doc_id long, start int, n int, repeat boolean, unsure boolean"
 _WINDOWS = "content long, doc_id long, start int, repeat boolean"
 
 
@@ -88,7 +93,7 @@ def _judged_runs(docs: DataFrame, min_words: int) -> DataFrame:
     at_anchor = by_text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
     return (
-        runs.withColumn("mixed", F.first("content").over(at_anchor) != F.last("content").over(at_anchor))
+        runs.withColumn("mixed", F.col("unsure") | (F.first("content").over(at_anchor) != F.last("content").over(at_anchor)))
         .withColumn("place", F.rank().over(earlier))
         .select("doc_id", "start", "n", (F.col("repeat") | (F.col("place") > 1)).alias("covered"), "mixed")
         .where("covered or mixed")
@@ -110,13 +115,15 @@ def _anchor_runs(min_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 anchor, content, doc, start, n = (np.concatenate(x) for x in zip(*found))
                 order = np.lexsort((start, doc, content, anchor))
                 anchor, content, doc, start, n = (x[order] for x in (anchor, content, doc, start, n))
-                repeat, _ = _repeats(doc, start, anchor, content)
-                # Copies are settled here; a key of their own spreads them over all tasks.
-                anchor = np.where(repeat, mix(doc.astype(U64) ^ mix(start.astype(U64))), anchor)
+                repeat, new = _repeats(doc, start, anchor, content)
+                texts, first = np.cumsum(new), np.searchsorted(anchor, anchor)
+                unsure = ~repeat & (texts - texts[first] >= _TEXTS_AT_ANCHOR)
+                # These are settled here; a key of their own spreads them over all tasks.
+                anchor = np.where(repeat | unsure, mix(doc.astype(U64) ^ mix(start.astype(U64))), anchor)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x) for x in (anchor.view(np.int64), content.view(np.int64), doc,
-                                           start.astype(np.int32), n.astype(np.int32), repeat)],
-                    ["anchor", "content", "doc_id", "start", "n", "repeat"])
+                                           start.astype(np.int32), n.astype(np.int32), repeat, unsure)],
+                    ["anchor", "content", "doc_id", "start", "n", "repeat", "unsure"])
 
     return runs
 

@@ -67,7 +67,7 @@ def forward_backward(emission: np.ndarray, starts: np.ndarray, lengths: np.ndarr
         else:
             one, zero = weight[at], 1.0
         ahead[at] = one / (one + zero)
-    marginal, back = np.empty(len(emission)), np.full(len(starts), 0.5)
+    marginal, back = np.zeros(len(emission)), np.full(len(starts), 0.5)
     for step in range(len(active) - 1, -1, -1):
         at, b = starts[: active[step]] + step, back[: active[step]]
         marginal[at] = ahead[at] * b / (ahead[at] * b + (1 - ahead[at]) * (1 - b))

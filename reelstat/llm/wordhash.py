@@ -3,7 +3,8 @@
 The texts of a batch lie one after another in one byte buffer, so words are found
 and hashed for the whole batch at once instead of one Python string at a time. A
 word's hash is a polynomial in its bytes modulo 2^64 with a final mix; it is the
-same on every machine and in every run.
+same on every machine and in every run. Long words can be built so that such
+polynomials agree, so these few are hashed one by one with XXH3.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 #: Bytes of text hashed at once; a single longer text is hashed alone.
 CHUNK_BYTES = 1 << 20
+#: Longest word, in bytes, whose hash is a polynomial.
+_POLYNOMIAL_BYTES = 64
 
 ASCII_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 
@@ -100,7 +104,7 @@ class WordHasher:
     """Finds and hashes words; keeps its power tables between batches."""
 
     def __init__(self, separators: bytes, fold_case: bool = False) -> None:
-        self.in_word = separator_table(separators)
+        self.in_word, self.fold_case = separator_table(separators), fold_case
         self.codes = _BYTE_CODE_FOLDED if fold_case else _BYTE_CODE
         self.polynomial = Polynomial()
 
@@ -129,5 +133,8 @@ class WordHasher:
         stops[later] |= inside[later - 1]
         ends = np.flatnonzero(stops)
         prefix = self.polynomial.prefix(self.codes[data])
-        return WordBatch(first, np.searchsorted(starts, edges), starts, ends,
-                         self.polynomial.slices(prefix, starts, ends), data, edges[:-1], prefix)
+        hashes = self.polynomial.slices(prefix, starts, ends)
+        for i in np.flatnonzero(ends - starts > _POLYNOMIAL_BYTES):
+            word = data[starts[i]: ends[i]].tobytes()
+            hashes[i] = xxhash.xxh3_64_intdigest(word.lower() if self.fold_case else word)
+        return WordBatch(first, np.searchsorted(starts, edges), starts, ends, hashes, data, edges[:-1], prefix)
