@@ -148,7 +148,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield to_batch(rows)
 
-    return archives.repartition(F.col("path")).mapInArrow(read, RECORDS)
+    # One archive for each task: there are far fewer paths than would fill a partition.
+    return archives.repartition(max(1, archives.count())).mapInArrow(read, RECORDS)
 
 
 def run_archive_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
