@@ -19,14 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.llm.storage import save_shared
 from reelstat.sources.tables import read_table
 
-SHARD_ROWS = 8192
-QUERY_BLOCK = 4096
+#: Vectors that a task holds at once. Every query visits every shard, so they are large.
+SHARD_ROWS = 65_536
+#: Smaller shards than this would only add searches.
+_LEAST_SHARD_ROWS = 4096
 DEGREE = 32
 BUILD_BEAM, SEARCH_BEAM = 64, 128
 #: How much closer a kept neighbour must be to a candidate to make it superfluous (squared distances).
@@ -148,7 +152,8 @@ def build_index(vectors: DataFrame) -> DataFrame:
     """
     vectors = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
         "vec_id", F.col("embedding").cast("array<float>").alias("embedding"), F.size("embedding").alias("dims"))
-    shards = 1 + vectors.count() // SHARD_ROWS
+    n, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = 1 + max(n // SHARD_ROWS, min(n // _LEAST_SHARD_ROWS, cores - 1))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("vec_id")
@@ -166,6 +171,35 @@ def build_index(vectors: DataFrame) -> DataFrame:
     return save_shared(dealt.groupBy("shard", "dims").applyInPandas(build, _INDEX), "vector-index")
 
 
+class Shard:
+    """One row of the index, unpacked."""
+
+    def __init__(self, row: dict) -> None:
+        self.ids, self.copies = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int32)
+        self.first = np.cumsum(self.copies) - self.copies
+        raw = np.frombuffer(row["vectors"], np.float32).reshape(len(self.copies), -1)
+        self.points, self.exact = _lengthened(raw), raw.astype(np.float64)
+        self.graph = np.frombuffer(row["graph"], np.int32).reshape(len(self.copies), -1)
+
+    def nearest(self, own: np.ndarray, wanted: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of queries, of their `k` nearest vectors found here, and the scores."""
+        long = np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32)
+        found, far = search(self.points, self.graph, long, max(SEARCH_BEAM, 2 * k))
+        score = np.einsum("qbd,qd->qb", self.exact[found], wanted)
+        score[np.isinf(far)] = -np.inf
+        # Besides the query itself, the k best are among the k + 1 smallest ids of the k + 1 best vectors.
+        row, copy = np.arange(len(wanted))[:, None], np.arange(min(k + 1, self.copies.max()))
+        best = np.lexsort((self.ids[self.first[found]], -score), axis=1)[:, :k + 1]
+        found, score = found[row, best][:, :, None], score[row, best][:, :, None]
+        there = copy < self.copies[found]
+        near = self.ids[np.where(there, self.first[found] + copy, 0)]
+        score = np.where(there & (near != own[:, None, None]), score, -np.inf).reshape(len(wanted), -1)
+        near = near.reshape(len(wanted), -1)
+        best = np.lexsort((near, -score), axis=1)[:, :k]
+        query, near, score = np.repeat(own, best.shape[1]), near[row, best].ravel(), score[row, best].ravel()
+        return query[score > -np.inf], near[score > -np.inf], score[score > -np.inf]
+
+
 def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query its `k` nearest vectors found.
 
@@ -173,43 +207,25 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     products in double precision. Unusable queries, and those of a length that the
     index lacks, find nothing.
     """
-    queries = queries.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    queries = queries.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"), F.size("embedding").alias("dims"))
-    blocks = 1 + queries.count() // QUERY_BLOCK
-    # Every block of queries meets every shard, as one row each.
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
-    packed = queries.groupBy("dims", block.alias("block")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    pairs = index.join(packed, "dims").repartition("shard", "block")
-
-    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for pair in frame.itertuples():
-                ids, copies = np.frombuffer(pair.ids, np.int64), np.frombuffer(pair.copies, np.int32)
-                first, copy = np.cumsum(copies) - copies, np.arange(min(k + 1, copies.max()))
-                raw = np.frombuffer(pair.vectors, np.float32).reshape(len(copies), -1)
-                graph = np.frombuffer(pair.graph, np.int32).reshape(len(copies), -1).astype(np.int64)
-                points, exact = _lengthened(raw), raw.astype(np.float64)
-                own = np.array([q["vec_id"] for q in pair.queries], dtype=np.int64)
-                wanted = np.stack([q["embedding"] for q in pair.queries]).astype(np.float64)
+    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
+    queries = queries.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.size("embedding").alias("dims"),
+        F.col("vec_id").alias("query_id"), F.col("embedding").cast("array<float>").alias("embedding"))
+    # Queries go to the shards. A task reads its shard first, and holds only that.
+    visits = index.unionByName(queries, allowMissingColumns=True).repartitionById(shards, "shard")
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for batch in batches:
+            held |= {row["dims"]: Shard(row) for row in batch.filter(batch["query_id"].is_null()).to_pylist()}
+            for dims, shard in held.items():
+                asked = batch.filter(pc.and_(batch["query_id"].is_valid(), pc.equal(batch["dims"], dims)))
+                own, wanted = asked["query_id"].to_numpy(), asked["embedding"].flatten().to_numpy().reshape(-1, dims).astype(np.float64)
                 for i in range(0, len(own), _TOGETHER):
-                    some = wanted[i:i + _TOGETHER]
-                    found, far = search(points, graph, np.column_stack([some, np.zeros(len(some))]).astype(np.float32), max(SEARCH_BEAM, 2 * k))
-                    score = np.einsum("qbd,qd->qb", exact[found], some)
-                    score[np.isinf(far)] = -np.inf
-                    # Besides the query itself, the k best are among the k + 1 smallest ids of the k + 1 best vectors.
-                    row = np.arange(len(some))[:, None]
-                    best = np.lexsort((ids[first[found]], -score), axis=1)[:, :k + 1]
-                    found, score = found[row, best][:, :, None], score[row, best][:, :, None]
-                    there = copy < copies[found]
-                    near = ids[np.where(there, first[found] + copy, 0)]
-                    score = np.where(there & (near != own[i:i + _TOGETHER, None, None]), score, -np.inf).reshape(len(some), -1)
-                    near = near.reshape(len(some), -1)
-                    best = np.lexsort((near, -score), axis=1)[:, :k]
-                    out = pd.DataFrame({"query_id": np.repeat(own[i:i + _TOGETHER], best.shape[1]),
-                                        "vec_id": near[row, best].ravel(), "score": score[row, best].ravel()})
-                    yield out[np.isfinite(out["score"])]
-
-    found = pairs.select("ids", "copies", "vectors", "graph", "queries").mapInPandas(find, "query_id long, vec_id long, score double")
+                    found = shard.nearest(own[i:i + _TOGETHER], wanted[i:i + _TOGETHER], k)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
+
+    found = visits.sortWithinPartitions(F.col("query_id").asc_nulls_first()).mapInArrow(find, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
