@@ -1,8 +1,9 @@
 """Verdicts on urls by a list of hosts and paths.
 
 A rule names a host and the start of a path. It fits this host and all of its
-subdomains, and the longest fitting rule decides. A url's candidates are all ends of
-its host with all starts of its path that are as long as some rule's path. A blocked
+subdomains, and the longest fitting rule decides. A url's candidates are the ends of
+its host with as many labels as some rule's host, each with the starts of its path that
+are as long as some rule's path. A blocked
 Bloom filter of the listed rules sorts out most candidates without a join; the
 possible hits are joined with the list itself, which removes false positives.
 """
@@ -73,8 +74,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rules = (rules.where(r"rule rlike '(?s)^[^/]+/'").groupBy("rule").agg(F.max("verdict").alias("rule_verdict"))
              .withColumn("key", F.xxhash64("rule")))
     bits = spark.sparkContext.broadcast(blocked_bloom_filter(rules))
-    # Paths of rules are url paths, so there are few lengths, however long the list.
-    lengths = [r[0] for r in rules.select(F.length(F.regexp_extract("rule", "(?s)/.*", 0))).distinct().collect()]
+    # Hosts and paths of rules are those of urls, so there are few lengths, however long the list.
+    distinct = lambda length: F.array(*(F.lit(r[0]) for r in rules.select(length).distinct().collect())).cast("array<int>")
+    path_lengths = distinct(F.length(F.regexp_extract("rule", "(?s)/.*", 0)))
+    host_labels = distinct(F.size(F.split(F.substring_index("rule", "/", 1), r"\.")))
 
     @F.pandas_udf("array<int>")
     def possible(keys: pd.Series) -> pd.Series:
@@ -85,9 +88,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labels = F.split("host", r"\.")
-    ends = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    ends = F.transform(F.filter(host_labels, lambda n: n <= F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
     starts = F.transform(
-        F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path")),
+        F.filter(path_lengths, lambda n: n <= F.length("path")),
         lambda n: F.substring(F.col("path"), F.lit(1), n))
     candidates = F.flatten(F.transform(ends, lambda host: F.transform(starts, lambda path: F.concat(host, path))))
     urls = judged.select("host", "path").where("host != ''").distinct().withColumn("candidates", candidates)

@@ -39,6 +39,13 @@ def test_odd_urls(spark):
     assert judge_urls(pages.limit(0), none).collect() == []
 
 
+def test_host_with_very_many_labels(spark):
+    urls = [f"http://{'a.' * 200_000}{end}/de/x" for end in ("net", "example.com", "org")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = judge_urls(pages, spark.createDataFrame(DEFAULT_RULES, "rule string, verdict string")).collect()
+    assert sorted((r.page_id, r.rule, r.verdict) for r in rows) == [(0, "net/", "block"), (1, "example.com/de/", "block"), (2, None, "allow")]
+
+
 def test_long_list(spark):
     rules = [(f"site{i}.org/{'x' * (i % 7)}", "block" if i % 3 else "allow") for i in range(20000)]
     pages = spark.range(3000).selectExpr("id as page_id", "concat('https://www.site', id * 11, '.org/xxx') as url")
