@@ -13,8 +13,9 @@ restart from the checkpoint neither loses nor double-counts rows:
   `compact_item_stats` folds the log into a snapshot so that readers skip the
   batches it covers. The cost of a batch follows the batch, not the catalogue.
 * `start_top_rated_by_genre` and `start_monthly_activity` publish their
-  complete current result after each micro-batch: the winners need every
-  movie's current mean, and the monthly table holds at most 1,200 rows. Each
+  complete current result after each micro-batch: the winners of 19 genres, and at
+  most 1,200 months. The winners follow from the movies that a batch changed and
+  from each genre's best movies before it. Each
   result has its own folder `batch_id=N`, and `read_published` reads the newest
   complete one, so readers never meet a table that is being replaced. Older
   folders are left to the retention policy of the table's owner.
@@ -32,7 +33,7 @@ state lives off-heap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -212,15 +213,44 @@ def compact_item_stats(spark: SparkSession, target_dir: str) -> int | None:
 
 # Best-rated movies per genre.
 
+_STATS, _CONTENDERS = "_item_stats", "_contenders"
 
-def winners_from_totals(
-    totals: DataFrame, members: DataFrame, min_reviews: int, precision: int
-) -> DataFrame:
-    """The flagship's winners from per-movie (n, total) and movie-genre rows."""
-    stats = with_min_support(totals.withColumn("score", F.col("total") / F.col("n")), min_reviews)
-    scored = stats.join(members, stats["item_id"] == members["id"], "inner")
-    top = top_per_group(scored, ["genre"], "score")
-    return top.select("title", "genre", round_half_up("score", precision).alias("avg_rating"))
+
+def _with_genres(stats: DataFrame, members: DataFrame, min_reviews: int) -> DataFrame:
+    """(genre, item_id, title, score) for movies with enough ratings."""
+    enough = with_min_support(stats, min_reviews, "count_rating")
+    return enough.join(members, F.col("item_id") == F.col("id")).select(
+        "genre", "item_id", "title", F.col("avg_rating").alias("score"))
+
+
+def _leading(scored: DataFrame, contenders: int) -> DataFrame:
+    """Each genre's `contenders` best scores, and the `floor` that no movie left out exceeds.
+
+    A genre's floor is that of `scored`, or the lowest score kept if any are left out now.
+    """
+    ranks = scored.withColumn("place", F.dense_rank().over(Window.partitionBy("genre").orderBy(F.desc("score"))))
+    kept = ranks.where(F.col("place") <= contenders + 1)
+    genre = Window.partitionBy("genre")
+    cut = F.max(F.when(F.col("place") == contenders + 1, F.col("score"))).over(genre)
+    return kept.withColumn("floor", F.greatest(F.max("floor").over(genre), cut)).where(F.col("place") <= contenders).drop("place")
+
+
+def update_contenders(before: DataFrame, changed: DataFrame, scored: DataFrame, contenders: int) -> DataFrame:
+    """The contenders after a batch: `changed` movies (item_id) have the scores in `scored`, the others those of `before`.
+
+    A genre whose best contender is not above its floor may have a better movie
+    elsewhere. Where no contender is left, a row with the floor alone tells so to `settled`.
+    """
+    floors = before.groupBy("genre").agg(F.max("floor").alias("floor"))
+    unchanged = before.where("item_id is not null").join(changed.select("item_id"), "item_id", "left_anti").drop("floor")
+    now = unchanged.unionByName(scored).join(floors, "genre", "left").where("floor is null or score >= floor")
+    return _leading(now.unionByName(floors, allowMissingColumns=True), contenders)
+
+
+def settled(contenders: DataFrame) -> bool:
+    """Whether every genre's best contender is above all movies that are left out."""
+    best = contenders.groupBy("genre").agg(F.max("score").alias("best"), F.max("floor").alias("floor"))
+    return best.where("floor is not null and (best is null or best <= floor)").isEmpty()
 
 
 def start_top_rated_by_genre(
@@ -231,27 +261,42 @@ def start_top_rated_by_genre(
     min_reviews: int = DEFAULT_MIN_REVIEWS,
     precision: int = DEFAULT_PRECISION,
     available_now: bool = False,
+    contenders: int = 100,
 ) -> StreamingQuery:
     """Publish the per-genre winners to `target_dir` after each batch.
 
+    A batch handles the movies that it changed and each genre's contenders: the movies
+    with its `contenders` best scores. Only when these have all fallen to the score
+    of the best movie left out are they chosen anew from the logged statistics of
+    all movies, which are folded into a snapshot at that point.
+
     The catalogue is static, so its movie-genre rows are computed once and
     checkpointed rather than unpivoted again in every batch.
     """
-    checkpoint_root(movies.sparkSession)
+    spark = movies.sparkSession
+    checkpoint_root(spark)
     members = movie_genres(movies, ids=("id", "title")).checkpoint(eager=True)
+    stats_dir, contenders_dir = (f"{target_dir.rstrip('/')}/{name}" for name in (_STATS, _CONTENDERS))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The winners read the batch twice (cut-off and join back); keep it once.
-        batch.persist()
-        try:
-            winners = winners_from_totals(batch, members, min_reviews, precision)
-            _publish(winners, target_dir, batch_id)
-        finally:
-            batch.unpersist()
+        _publish(batch, stats_dir, batch_id)
+        changed = spark.read.parquet(f"{stats_dir}/batch_id={batch_id}")
+        current = f"{contenders_dir}/batch_id={batch_id}"
+        # A batch that is repeated after a stop starts from what stood before it.
+        earlier = [b for b in _batch_ids(spark, contenders_dir, "batch_id=") if b < batch_id]
+        if earlier:
+            before = spark.read.parquet(f"{contenders_dir}/batch_id={earlier[-1]}")
+            _publish(update_contenders(before, changed, _with_genres(changed, members, min_reviews), contenders), contenders_dir, batch_id)
+        if not earlier or not settled(spark.read.parquet(current)):
+            compact_item_stats(spark, stats_dir)
+            scored = _with_genres(read_item_stats(spark, stats_dir), members, min_reviews)
+            _publish(_leading(scored.withColumn("floor", F.lit(None).cast("double")), contenders), contenders_dir, batch_id)
+        top = top_per_group(spark.read.parquet(current), ["genre"], "score")
+        _publish(top.select("title", "genre", round_half_up("score", precision).alias("avg_rating")), target_dir, batch_id)
 
     return (
-        _writer(item_totals_stream(stream), checkpoint_dir, available_now)
-        .outputMode("complete")
+        _writer(item_stats_from_totals(item_totals_stream(stream)), checkpoint_dir, available_now)
+        .outputMode("update")
         .foreachBatch(publish)
         .start()
     )

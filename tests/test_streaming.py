@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 import time
 
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstat.plans.aggregates import monthly_rating_activity
 from reelstat.operators.stats import item_stats
 from reelstat.plans.top_rated import top_rated_by_genre
+from reelstat.sources.schemas import MOVIES_SCHEMA, RATINGS_SCHEMA
 from reelstat.streaming.ratings_stream import (
     compact_item_stats,
     ratings_stream,
@@ -17,6 +20,7 @@ from reelstat.streaming.ratings_stream import (
     start_item_stats,
     start_landing,
     start_monthly_activity,
+    settled,
     start_top_rated_by_genre,
 )
 from tests.conftest import assert_same_bag
@@ -126,3 +130,27 @@ def test_readers_keep_the_last_complete_result(spark, data_root, tmp_path):
     (target / "batch_id=7" / "_SUCCESS").unlink()
     assert before
     assert_same_bag([tuple(r) for r in read_published(spark, str(target)).collect()], before)
+
+
+def test_winners_after_each_batch_also_when_means_fall(spark, tmp_path):
+    """A few contenders per genre, so that they are often chosen anew."""
+    rng, source, target = random.Random(6), str(tmp_path / "source"), str(tmp_path / "winners")
+    genres = [c for c in MOVIES_SCHEMA.names if c not in ("id", "title", "release_date", "video_release_date", "imdb_url")]
+    rows = [(str(m), f"t{m}", None, None, None, *(int(i in (m % 3, 5)) for i in range(len(genres)))) for m in range(40)]
+    movies = spark.createDataFrame(rows, MOVIES_SCHEMA)
+    ratings = []
+    start = lambda: start_top_rated_by_genre(
+        ratings_stream(spark, source), movies, target, str(tmp_path / "ck"), 3, available_now=True, contenders=2)
+    for step in range(7):
+        # Later batches pull down whoever leads.
+        leaders = [r.title[1:] for r in read_published(spark, target).collect()] if step else []
+        new = [("u", str(rng.randrange(40)), rng.randrange(3, 6), step) for _ in range(200 if step == 0 else 10)]
+        new += [("u", m, 1, step) for m in leaders for _ in range(3)]
+        ratings += new
+        spark.createDataFrame(new, RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        start().awaitTermination(120)
+        expected = top_rated_by_genre(spark.createDataFrame(ratings, RATINGS_SCHEMA), movies, 3).collect()
+        assert_same_bag([tuple(r) for r in read_published(spark, target).collect()], [tuple(r) for r in expected])
+        assert settled(spark.read.parquet(f"{target}/_contenders/batch_id={step}"))
+    snapshots = os.listdir(f"{target}/_item_stats/_snapshot")
+    assert 2 <= len(snapshots) < 7
