@@ -138,9 +138,12 @@ def build_graph(points: np.ndarray) -> np.ndarray:
         changed, first, count = np.unique(target, return_index=True, return_counts=True)
         incoming = np.full((len(changed), count.max(initial=0)), -1, dtype=np.int64)
         incoming[np.repeat(np.arange(len(changed)), count), np.arange(len(target)) - np.repeat(first, count)] = source
+        # Pruning compares all candidates of a row, so points with few of them go together.
+        by_count = np.argsort(count, kind="stable")
         for i in range(0, len(changed), _TOGETHER):
-            some = changed[i:i + _TOGETHER]
-            graph[some] = prune(points, some, np.concatenate([graph[some], incoming[i:i + _TOGETHER]], axis=1))
+            at = by_count[i:i + _TOGETHER]
+            some = changed[at]
+            graph[some] = prune(points, some, np.concatenate([graph[some], incoming[at, :count[at[-1]]]], axis=1))
     return graph
 
 
@@ -167,8 +170,13 @@ def build_index(vectors: DataFrame) -> DataFrame:
                              "ids": [shard["vec_id"].to_numpy(np.int64)[by_point].tobytes()],
                              "copies": [copies.tobytes()], "vectors": [raw.tobytes()]})
 
+    def build_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, shard in pd.concat([pd.DataFrame({"dims": []}), *frames]).groupby("dims"):
+            yield build(shard)
+
+    # Every shard gets a task of its own.
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    return save_shared(dealt.groupBy("shard", "dims").applyInPandas(build, _INDEX), "vector-index")
+    return save_shared(dealt.repartitionById(shards, "shard").mapInPandas(build_all, _INDEX), "vector-index")
 
 
 class Shard:
