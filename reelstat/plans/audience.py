@@ -1,15 +1,17 @@
-"""What single users like, and how long they stay.
+"""What users like, who they are, and how long they stay.
 
-Both results reduce the rating log to a few rows per user with a map-side combine
+All results reduce the rating log to a few rows per user with a map-side combine
 before anything is joined, so a user with very many ratings is a small group.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstat.functions.columns import in_valid_time_range, utc_month
+from reelstat.functions.columns import age_band, in_valid_time_range, utc_month
 from reelstat.operators.genres import distinct_movies, genre_list
 from reelstat.operators.stats import rating_totals
 from reelstat.sources.schemas import GENRES
@@ -91,6 +93,50 @@ FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_month) GROUP B
 """
 
 
+def audience_rating_cube(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Raters, ratings and mean rating by gender, age band and occupation, with all subtotals.
+
+    `by_gender`, `by_age_band` and `by_occupation` say which attributes a row is about, so
+    that a stored NULL differs from a subtotal. A user with several profiles counts in
+    each, but is one rater wherever these agree.
+    """
+    attributes = ["gender", "age_band", "occupation"]
+    profiles = (
+        users.distinct().groupBy(F.col("id").alias("user_id"), "gender", age_band("age").alias("age_band"), "occupation")
+        .agg(F.count("*").alias("profiles"))
+    )
+    selections = F.array(*[
+        F.struct(*[F.lit(a in chosen).alias(f"by_{a}") for a in attributes],
+                 *[(F.col(a) if a in chosen else F.lit(None)).alias(a) for a in attributes])
+        for size in range(4) for chosen in combinations(attributes, size)])
+    keys = [f"by_{a}" for a in attributes] + attributes
+    # A user's rows stay together from the join on, so raters are counted without another shuffle of users.
+    per_user = (
+        rating_totals(ratings, ["user_id"]).join(profiles, "user_id")
+        .select("user_id", (F.col("n") * F.col("profiles")).alias("n"), (F.col("total") * F.col("profiles")).alias("total"),
+                F.inline(selections))
+        .groupBy("user_id", *keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+    return per_user.groupBy(*keys).agg(
+        F.count("*").alias("user_count"), F.sum("n").alias("rating_count"), (F.sum("total") / F.sum("n")).alias("avg_rating"))
+
+
+AUDIENCE_RATING_CUBE_SQL = """
+WITH joined AS (
+  SELECT user_id, rating, gender, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band, occupation
+  FROM ratings JOIN (SELECT DISTINCT * FROM users) ON user_id = id)
+SELECT grouping(gender) = 0 AS by_gender, grouping(age_band) = 0 AS by_age_band,
+       grouping(occupation) = 0 AS by_occupation, gender, age_band, occupation,
+       count(DISTINCT user_id) AS user_count, count(rating) AS rating_count, avg(rating) AS avg_rating
+FROM joined GROUP BY CUBE (gender, age_band, occupation) HAVING count(*) > 0
+"""
+
+
+def run_audience_rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audience_rating_cube(t.ratings, t.users)
+
+
 def run_user_taste_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return user_taste_profile(t.ratings, t.movies)
