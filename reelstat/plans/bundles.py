@@ -35,7 +35,8 @@ def movies_liked_together(
     # of movies that a user likes are that popular, which bounds a user's row, too.
     popular = liked.groupBy("item_id").count().where(F.col("count") >= needed).select("item_id")
     baskets = liked.join(popular, "item_id").groupBy("user_id").agg(F.collect_list("item_id").alias("items"))
-    baskets = baskets.where(F.size("items") > 1).select("items").checkpoint()
+    # Small rows make much work here, so they are spread by number, not by size.
+    baskets = baskets.where(F.size("items") > 1).select("items").repartition(shuffle_partitions(spark)).checkpoint()
     # The trees take a share of the rows and round it up; half a user less than needed is safe from rounding.
     share = min(1.0, (needed - 0.5) / max(1, baskets.count()))
     trees = FPGrowth(itemsCol="items", minSupport=share, numPartitions=shuffle_partitions(spark))
