@@ -21,6 +21,8 @@ from reelstat.sources.schemas import GENRES
 from reelstat.sources.tables import Tables
 
 SEGMENTS = 8
+#: K-means ends when its centres rest, or after so many moves.
+PROPOSAL_ROUNDS = 300
 #: Segments are settled when at most one user in so many would change, or after so many rounds.
 ONE_IN, MOST_ROUNDS = 200, 100
 #: Squared distances below this are rounding errors.
@@ -75,7 +77,7 @@ def user_taste_segments(profiles: DataFrame, segments: int = SEGMENTS) -> tuple[
     users = profiles.count()
     centres, rows = [FAR_AWAY] * segments, []
     if users:
-        model = KMeans(k=segments, seed=1, featuresCol="features").fit(profiles.select(array_to_vector("profile").alias("features")))
+        model = KMeans(k=segments, seed=1, maxIter=PROPOSAL_ROUNDS, featuresCol="features").fit(profiles.select(array_to_vector("profile").alias("features")))
         proposed = [c.tolist() for c in model.clusterCenters()]
         centres = proposed + centres[len(proposed):]
         rows = _summary(profiles, centres, centres)
