@@ -31,3 +31,13 @@ def test_equals_comparing_all_pairs(spark):
         found = similar_film_titles(df, percent).collect()
         assert len(found) == len(want) and {(r.title_a, r.title_b): tuple(r[2:]) for r in found} == want
     assert similar_film_titles(df.limit(0)).collect() == []
+
+
+def test_common_pieces_are_compared_in_shares(spark, monkeypatch):
+    monkeypatch.setattr("reelstat.plans.titles.SHARE_TITLES", 8)
+    names = [f"the return of the king {a}{b} (1990)" for a in "abcdefgh" for b in "klmnop"]
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(names)], "id string, title string")
+    want = {(a, b) for a in names for b in names
+            if a < b and 100 * len(pieces(a) & pieces(b)) >= 75 * len(pieces(a) | pieces(b))}
+    found = [(r.title_a, r.title_b) for r in similar_film_titles(df).collect()]
+    assert want and len(found) == len(want) and set(found) == want
