@@ -14,6 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """`rows`, those of equal `keys` in one task, for grouping by keys that most rows have alone.
+
+    Grouping in the tasks that read the files would merge few of such rows, but hold a
+    whole split of them in memory. Keys that very many rows share are better left to it.
+    """
+    return rows.repartition(*keys)
+
+
 def rating_totals(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: `n` = non-NULL ratings and `total` = their sum (NULL when n = 0).
 
@@ -96,11 +105,8 @@ def latest_ratings(ratings: DataFrame, keys: Sequence[str]) -> DataFrame:
     packed = F.col("timestamp").cast(_PACKED) * F.lit(_PACK_SHIFT).cast(_PACKED) + (
         F.col("rating").cast(_PACKED) + F.lit(_RATING_OFFSET).cast(_PACKED)
     )
-    latest = (
-        ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy(*keys)
-        .agg(F.max(packed).alias("_packed"))
-    )
+    complete = ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+    latest = dealt_by(complete, *keys).groupBy(*keys).agg(F.max(packed).alias("_packed"))
     low = F.pmod(F.col("_packed"), F.lit(_PACK_SHIFT).cast(_PACKED))
     return latest.select(
         *keys,
