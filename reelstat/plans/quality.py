@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import epoch_to_timestamp, in_valid_time_range
-from reelstat.operators.stats import latest_ratings
+from reelstat.operators.stats import dealt_by, latest_ratings
 from reelstat.session import checkpoint_root
 from reelstat.sources.schemas import GENRES
 from reelstat.sources import files
@@ -63,7 +63,8 @@ def duplicate_rating_rows(ratings: DataFrame) -> DataFrame:
     """Ratings rows delivered more than once (identical in all four columns)."""
     cols = ["user_id", "item_id", "rating", "timestamp"]
     return (
-        ratings.groupBy(*cols)
+        dealt_by(ratings, *cols)
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
