@@ -121,9 +121,8 @@ def ratings_quality_report(
     """
     rating, ts, copies = F.col("rating"), F.col("timestamp"), F.col("copies")
     rows_if = lambda cond: F.sum(F.when(cond, copies))
-    distinct_rows = ratings.groupBy("user_id", "item_id", "rating", "timestamp").agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    cols = ["user_id", "item_id", "rating", "timestamp"]
+    distinct_rows = dealt_by(ratings, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     row_checks = distinct_rows.agg(
         F.sum(copies).alias("total_rows"),
         rows_if(rating.isNull()).alias("null_rating"),
