@@ -28,6 +28,7 @@ from reelstat.functions.columns import (
 )
 from reelstat.operators.genres import genre_membership
 from reelstat.operators.stats import (
+    dealt_by,
     item_stats,
     mean_of,
     merge_totals,
@@ -354,7 +355,7 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     genres = _members_by_item(movies).groupBy("item_id").agg(
         F.sort_array(F.collect_list("genre")).alias("genres")
     )
-    per_list = rating_totals(rated.join(genres, "item_id"), ["user_id", "genres"])
+    per_list = rating_totals(dealt_by(rated.join(genres, "item_id"), "user_id", "genres"), ["user_id", "genres"])
     exploded = per_list.withColumn("genre", F.explode("genres")).drop("genres")
     return _with_mean(merge_totals(exploded, ["user_id", "genre"])).select(
         "user_id", "genre", "rating_count", "avg_rating"
