@@ -18,7 +18,7 @@ from reelstat.operators.genres import (
     movie_genres,
     unpivot_flags,
 )
-from reelstat.operators.stats import rating_totals
+from reelstat.operators.stats import dealt_by, rating_totals
 from reelstat.sources.schemas import GENRES
 from reelstat.sources.tables import Tables
 
@@ -135,7 +135,7 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Rows and distinct users are counted per item first, so the anti-join to the
     catalogue ids sees one row per item.
     """
-    per_item = ratings.groupBy("item_id").agg(
+    per_item = dealt_by(ratings, "item_id", "user_id").groupBy("item_id").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct("user_id").alias("user_count")
     )
     ids = movies.select(F.col("id").alias("item_id")).distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelstat.plans.aggregates import user_genre_affinity
+from reelstat.plans.catalogue import orphan_ratings
 from reelstat.plans.quality import duplicate_rating_rows, latest_rating_per_user_item, ratings_quality_report
 from reelstat.sources.schemas import GENRES
 
@@ -24,7 +25,9 @@ def steps_after_reading(df) -> list[str]:
     return steps
 
 
-@pytest.mark.parametrize("query", [latest_rating_per_user_item, duplicate_rating_rows, ratings_quality_report, user_genre_affinity])
+@pytest.mark.parametrize("query", [
+    latest_rating_per_user_item, duplicate_rating_rows, ratings_quality_report, user_genre_affinity,
+    orphan_ratings])
 def test_shuffled_before_grouped(spark, query):
     ratings = spark.sql("""SELECT * FROM VALUES ('u1', 'm1', 4, 1000000000L), ('u1', 'm2', 3, 1000000000L),
         ('u2', 'm3', 5, 1000000100L) AS t(user_id, item_id, rating, timestamp)""")
