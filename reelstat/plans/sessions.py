@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import epoch_to_timestamp, in_valid_time_range
 from reelstat.operators.sessions import sessions
+from reelstat.operators.stats import dealt_by
 from reelstat.sources.tables import Tables
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -22,7 +23,7 @@ SESSION_GAP_SECONDS = 30 * 60
 def user_activity_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per user session: start, end, rows and non-NULL ratings in it."""
     events = (
-        ratings.where(in_valid_time_range("timestamp"))
+        dealt_by(ratings.where(in_valid_time_range("timestamp")), "user_id", "timestamp")
         .groupBy("user_id", "timestamp")
         .agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("ratings"))
     )

@@ -7,6 +7,7 @@ import pytest
 from reelstat.plans.aggregates import user_genre_affinity
 from reelstat.plans.catalogue import orphan_ratings
 from reelstat.plans.quality import duplicate_rating_rows, latest_rating_per_user_item, ratings_quality_report
+from reelstat.plans.sessions import user_activity_sessions
 from reelstat.sources.schemas import GENRES
 
 
@@ -26,13 +27,13 @@ def steps_after_reading(df) -> list[str]:
 
 
 @pytest.mark.parametrize("query", [
-    latest_rating_per_user_item, duplicate_rating_rows, ratings_quality_report, user_genre_affinity,
-    orphan_ratings])
+    latest_rating_per_user_item, duplicate_rating_rows, ratings_quality_report, user_genre_affinity, orphan_ratings,
+    user_activity_sessions])
 def test_shuffled_before_grouped(spark, query):
     ratings = spark.sql("""SELECT * FROM VALUES ('u1', 'm1', 4, 1000000000L), ('u1', 'm2', 3, 1000000000L),
         ('u2', 'm3', 5, 1000000100L) AS t(user_id, item_id, rating, timestamp)""")
     flags = ", ".join(f"1 AS {g}" for g in GENRES)
     movies = spark.sql(f"SELECT id, id AS title, {flags} FROM VALUES ('m1'), ('m2') AS t(id)")
     users = spark.sql("SELECT * FROM VALUES ('u1'), ('u2') AS t(id)")
-    df = query(*[ratings, movies, users][:query.__code__.co_argcount])
+    df = query(*[ratings, movies, users][:query.__code__.co_argcount - (query is user_activity_sessions)])
     assert steps_after_reading(df)[-1].startswith("Exchange hashpartitioning(")
