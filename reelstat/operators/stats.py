@@ -3,7 +3,8 @@
 Every aggregate here is decomposable (count, sum, min, max), so Spark computes
 a partial aggregate in each map task before the shuffle. That map-side combine
 is what absorbs the popular-item skew: a movie holding a third of all ratings
-still leaves each map task as a single partial row.
+still leaves each map task as a single partial row. Where hardly any rows share a
+key, rows are shuffled first instead (`dealt_by`).
 """
 
 from __future__ import annotations
