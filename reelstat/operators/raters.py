@@ -1,0 +1,110 @@
+"""Values that go from movies to their raters and back, for methods that repeat this step.
+
+The ratings are stored once, in blocks of users. In a step each block gets one value for
+each movie that its users rated, and sends one sum back, so ratings themselves are not
+joined or shuffled again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelstat.session import checkpoint_root, shuffle_partitions
+
+#: Ratings of a block at most, about, and movies of a slice. Values travel as one row for each
+#: block and slice, in single precision: that is off by less than a ten-millionth of each value.
+BLOCK_RATINGS, SLICE_BITS = 4_000_000, 13
+
+#: From the user, weight and movie's value of each rating in a block to what it adds to its movie.
+#: Ratings are in order of users, and of weights within a user.
+PassOn = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def first_of_runs(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it; the first row does, too."""
+    starts = np.ones(len(columns[0]), bool)
+    starts[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(starts)
+
+
+class RaterBlocks:
+    """`rated` (user_id, item_id, weight int; each pair once) for the movies of `items` (item_id, item).
+
+    `item` numbers the rated movies from 0 without gaps. A user's ratings meet in one
+    block, which are as many as there are movies at most.
+    """
+
+    def __init__(self, rated: DataFrame, items: DataFrame, ratings: int):
+        spark = rated.sparkSession
+        checkpoint_root(spark)
+        parts = shuffle_partitions(spark)
+        # Few blocks share more movies; small tables are still dealt to all cores.
+        blocks = max(1 + ratings // BLOCK_RATINGS, min(2 * spark.sparkContext.defaultParallelism, 1 + ratings // 50_000))
+        dealt = rated.join(items.select("item_id", F.col("item").cast("int")), "item_id").select(
+            F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int").alias("block"), "user_id", "item", "weight")
+        packed = dealt.groupBy("block").applyInArrow(
+            _pack, "block int, slice int, places array<int>, user binary, place binary, weight binary, items binary").checkpoint()
+        # Kept where each step needs them, so that only values move.
+        self._blocks = packed.where("slice is null").select("block", "user", "place", "weight", "items").repartition(
+            max(parts, blocks), "block").persist()
+        self._places = packed.where("slice is not null").select("slice", "block", "places").repartition(parts, "slice").persist()
+        self._blocks.count(), self._places.count()
+
+    def send(self, values: DataFrame, pass_on: PassOn) -> DataFrame:
+        """(item, reached): what `pass_on` makes of `values` (item, value; each movie once), added up for each movie."""
+        place = F.col("item").bitwiseAND(2**SLICE_BITS - 1)
+        slices = values.groupBy(F.shiftright("item", SLICE_BITS).cast("int").alias("slice")).agg(
+            F.array_sort(F.collect_list(F.struct(place.alias("place"), F.col("value").cast("float").alias("value"))))["value"].alias("all"))
+        sent = self._places.join(slices, "slice").select(
+            F.col("block").alias("to"), "slice", F.transform("places", lambda p: F.get("all", p)).alias("values"))
+
+        def visit(block: pa.Table, sent: pa.Table) -> pa.Table:
+            user, place, weight, items = (
+                np.frombuffer(block[c][0].as_buffer(), np.int32) for c in ("user", "place", "weight", "items"))
+            value = sent.sort_by("slice")["values"].combine_chunks().flatten().to_numpy()
+            found = pass_on(user, weight, value[place].astype(float))
+            sums = np.bincount(place, found, len(items)).astype(np.float32)
+            slices, places = _by_slice(items)
+            return pa.table({"slice": slices, "places": places, "sums": pa.ListArray.from_arrays(places.offsets, sums)})
+
+        def add_up(parts: pa.Table) -> pa.Table:
+            places, sums = (parts[c].combine_chunks().flatten().to_numpy() for c in ("places", "sums"))
+            reached = np.bincount(places, sums)
+            first = parts["slice"][0].as_py() << SLICE_BITS
+            return pa.table({"item": np.arange(first, first + len(reached)), "reached": reached})
+
+        returned = self._blocks.groupBy("block").cogroup(sent.groupBy("to")).applyInArrow(
+            visit, "slice int, places array<int>, sums array<float>")
+        return returned.groupBy("slice").applyInArrow(add_up, "item long, reached double")
+
+    def release(self) -> None:
+        self._blocks.unpersist()
+        self._places.unpersist()
+
+
+def _by_slice(items: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """The slices of these movies, which are in order, and the movies' places in each."""
+    starts = first_of_runs(items >> SLICE_BITS)
+    offsets = np.append(starts, len(items)).astype(np.int32)
+    return items[starts] >> SLICE_BITS, pa.ListArray.from_arrays(offsets, items & (2**SLICE_BITS - 1))
+
+
+def _pack(ratings: pa.Table) -> pa.Table:
+    """A row with the block's ratings, and one for each slice with the places of its movies that they need."""
+    user = ratings["user_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    item, weight = ratings["item"].to_numpy(), ratings["weight"].to_numpy()
+    order = np.lexsort((weight, user))
+    items, place = np.unique(item, return_inverse=True)
+    slices, places = _by_slice(items)
+    held = {"user": user[order], "place": place[order], "weight": weight[order], "items": items}
+    none = [None] * len(slices)
+    return pa.table({
+        "block": pa.array([ratings["block"][0].as_py()] * (len(slices) + 1), pa.int32()),
+        "slice": pa.array([None, *slices], pa.int32()),
+        "places": pa.concat_arrays([pa.nulls(1, pa.list_(pa.int32())), places]),
+    } | {c: pa.array([v.astype(np.int32).tobytes(), *none], pa.binary()) for c, v in held.items()})

@@ -1,0 +1,42 @@
+"""Values sent to raters and back, against sums over the ratings themselves."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from reelstat.operators.raters import RaterBlocks, first_of_runs
+
+
+def weighted_sum(user, weight, value):
+    """To each movie, its rating times the sum of the user's values."""
+    starts = first_of_runs(user)
+    return weight * np.repeat(np.add.reduceat(value, starts), np.diff(np.append(starts, len(user))))
+
+
+def test_several_blocks_and_slices(spark):
+    movies = 20_000
+    rated = spark.range(2 * movies).select(
+        F.concat(F.lit("u"), F.col("id") % 977).alias("user_id"), F.concat(F.lit("m"), F.col("id") % movies).alias("item_id"),
+        (F.col("id") % 5 + 1).cast("int").alias("weight")).distinct()
+    items = spark.range(movies).select(F.concat(F.lit("m"), "id").alias("item_id"), F.col("id").alias("item"))
+    blocks = RaterBlocks(rated, items, 1_000_000)
+    reached = blocks.send(items.select("item", (F.col("item") + 1).cast("double").alias("value")), weighted_sum)
+
+    # Only values are shuffled: the ratings are read where they are kept.
+    plan = reached._jdf.queryExecution().executedPlan().toString().split("\n")
+    at = next(i for i, line in enumerate(plan) if "FlatMapCoGroupsInArrow" in line)
+    kept = next(i for i, line in enumerate(plan) if i > at and "InMemoryTableScan" in line)
+    assert "user" in plan[kept] and not any("Exchange" in line for line in plan[at:kept])
+
+    rows = [(r.user_id, int(r.item_id[1:]), r.weight) for r in rated.collect()]
+    of_user, want = {}, np.zeros(movies)
+    for user, item, _ in rows:
+        of_user[user] = of_user.get(user, 0) + item + 1
+    for user, item, weight in rows:
+        want[item] += weight * of_user[user]
+    found = dict(map(tuple, reached.collect()))
+    assert sorted(found) == list(range(movies))
+    assert [found[i] for i in range(movies)] == pytest.approx(list(want), rel=1e-6)
+    blocks.release()
