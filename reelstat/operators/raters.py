@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from reelstat.session import checkpoint_root, shuffle_partitions
 
-#: Ratings of a block at most, about, and movies of a slice. Values travel as one row for each
-#: block and slice, in single precision: that is off by less than a ten-millionth of each value.
+#: Ratings of a block, about, and 2 ** bits movies of a slice. Values travel as one row for each block and slice.
 BLOCK_RATINGS, SLICE_BITS = 4_000_000, 13
 
 #: From the user, weight and movie's value of each rating in a block to what it adds to its movie.
@@ -59,7 +58,7 @@ class RaterBlocks:
         """(item, reached): what `pass_on` makes of `values` (item, value; each movie once), added up for each movie."""
         place = F.col("item").bitwiseAND(2**SLICE_BITS - 1)
         slices = values.groupBy(F.shiftright("item", SLICE_BITS).cast("int").alias("slice")).agg(
-            F.array_sort(F.collect_list(F.struct(place.alias("place"), F.col("value").cast("float").alias("value"))))["value"].alias("all"))
+            F.array_sort(F.collect_list(F.struct(place.alias("place"), "value")))["value"].alias("all"))
         sent = self._places.join(slices, "slice").select(
             F.col("block").alias("to"), "slice", F.transform("places", lambda p: F.get("all", p)).alias("values"))
 
@@ -67,8 +66,8 @@ class RaterBlocks:
             user, place, weight, items = (
                 np.frombuffer(block[c][0].as_buffer(), np.int32) for c in ("user", "place", "weight", "items"))
             value = sent.sort_by("slice")["values"].combine_chunks().flatten().to_numpy()
-            found = pass_on(user, weight, value[place].astype(float))
-            sums = np.bincount(place, found, len(items)).astype(np.float32)
+            found = pass_on(user, weight, value[place])
+            sums = np.bincount(place, found, len(items))
             slices, places = _by_slice(items)
             return pa.table({"slice": slices, "places": places, "sums": pa.ListArray.from_arrays(places.offsets, sums)})
 
@@ -79,7 +78,7 @@ class RaterBlocks:
             return pa.table({"item": np.arange(first, first + len(reached)), "reached": reached})
 
         returned = self._blocks.groupBy("block").cogroup(sent.groupBy("to")).applyInArrow(
-            visit, "slice int, places array<int>, sums array<float>")
+            visit, "slice int, places array<int>, sums array<double>")
         return returned.groupBy("slice").applyInArrow(add_up, "item long, reached double")
 
     def release(self) -> None:

@@ -38,5 +38,5 @@ def test_several_blocks_and_slices(spark):
         want[item] += weight * of_user[user]
     found = dict(map(tuple, reached.collect()))
     assert sorted(found) == list(range(movies))
-    assert [found[i] for i in range(movies)] == pytest.approx(list(want), rel=1e-6)
+    assert [found[i] for i in range(movies)] == pytest.approx(list(want), rel=1e-12)
     blocks.release()
